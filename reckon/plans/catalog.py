@@ -60,4 +60,7 @@ BATCH_QUERIES = {
     "late_reversal_findings": q.late_reversal_findings,
     "duplicate_fire_revenue": q.duplicate_fire_revenue,
     "untracked_revenue_by_property": q.untracked_revenue_by_property,
+    "live_purchase_staging": q.live_purchase_staging,
+    "live_delivery_dedupe": q.live_delivery_dedupe,
+    "live_delivery_routing": q.live_delivery_routing,
 }

@@ -411,3 +411,43 @@ def shape_payload(spark: SparkSession, folder: str) -> DataFrame:
     return routing.shape_payload(
         tables.read_table(spark, folder, "deliveries"), SHAPE_PARAMS, SHAPE_USER_PROPERTIES, redact_ip=True
     )
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+def _stream(spark, folder, name, max_files=None):
+    from reckon.streaming import read_stream
+
+    return read_stream(spark, folder, schemas.TABLES[name], glob=f"{name}.parquet", max_files_per_trigger=max_files)
+
+
+def live_purchase_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the event table as a file stream into a checkpointed sink; returns the sink read back."""
+    from reckon.streaming import purchase_stream, run_to_completion
+
+    use_utc(spark)
+    ws = Workspace(spark, "live_purchase_staging")
+    run_to_completion(purchase_stream(_stream(spark, folder, "tracker_events"), ws.path("staged"), ws.path("checkpoint")))
+    return spark.read.schema(schemas.STAGED_PURCHASES).parquet(ws.path("staged"))
+
+
+def live_delivery_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop repeated proxy hits on the live feed; returns the checkpointed sink read back."""
+    from reckon.streaming import run_to_completion
+    from reckon.streaming.jobs import dedupe_sink
+
+    use_utc(spark)
+    ws = Workspace(spark, "live_delivery_dedupe")
+    run_to_completion(dedupe_sink(_stream(spark, folder, "deliveries"), ws.path("deduped"), ws.path("checkpoint")))
+    return spark.read.schema(schemas.DELIVERIES).parquet(ws.path("deduped"))
+
+
+def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate and route live hits into one folder per destination; returns the folders read back."""
+    from reckon.streaming import route_stream, run_to_completion
+
+    use_utc(spark)
+    ws = Workspace(spark, "live_delivery_routing")
+    run_to_completion(route_stream(_stream(spark, folder, "deliveries"), ws.path("routed"), ws.path("checkpoint")))
+    routed = spark.read.parquet(ws.path("routed"))
+    return routed.select(*routing.ROUTED_COLUMNS)
