@@ -107,6 +107,10 @@ def refresh_shards(spark: SparkSession, events_path: str, staged_path: str, star
     range without purchases are overwritten with an empty partition.
     """
     staged = stage_purchases(tables.scan_events(spark, events_path, start, end))
+    if start == end:
+        # One shard: overwrite its partition folder directly, empty or not, in one job.
+        staged.drop("event_date").write.mode("overwrite").parquet(f"{staged_path}/event_date={start}")
+        return
     present = {r["event_date"] for r in staged.select("event_date").distinct().collect()}
     (
         staged.write.mode("overwrite")

@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,23 @@ def _staged(spark, folder, **kw) -> DataFrame:
     return staging.stage_purchases(_events(spark, folder), **kw)
 
 
+def _staged_table(spark, folder, job: str, **kw) -> DataFrame:
+    """Staged purchases written once to the shared folder and read back.
+
+    The reconciliation reads the staged side three times (pairs, unmatched
+    events, distinct ids); reading a narrow written table instead of
+    re-flattening the raw event log each time keeps the scan of the event log
+    to one pass and cuts the lineage.
+    """
+    return Workspace(spark, job).write(_staged(spark, folder, **kw), "staged_purchases")
+
+
 def _ledger(orders: DataFrame) -> DataFrame:
     return tables.ledger_from_orders(orders)
 
 
-def _classified(spark, folder) -> DataFrame:
-    return classify_integrity(reconcile(_staged(spark, folder), _ledger(_orders(spark, folder))))
+def _classified(spark, folder, job: str) -> DataFrame:
+    return classify_integrity(reconcile(_staged_table(spark, folder, job), _ledger(_orders(spark, folder))))
 
 
 def _seed(spark, folder) -> DataFrame:
@@ -106,22 +119,22 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reconcile(_staged(spark, folder), _ledger(_orders(spark, folder)))
+    return reconcile(_staged_table(spark, folder, "reconcile_orders"), _ledger(_orders(spark, folder)))
 
 
 def classify_integrity_query(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return _classified(spark, folder)
+    return _classified(spark, folder, "classify_integrity")
 
 
 def reconcile_within_flag(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reconcile_within(_staged(spark, folder), _ledger(_orders(spark, folder)), 300, "flag")
+    return reconcile_within(_staged_table(spark, folder, "reconcile_within_flag"), _ledger(_orders(spark, folder)), 300, "flag")
 
 
 def reconcile_within_match(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reconcile_within(_staged(spark, folder), _ledger(_orders(spark, folder)), 300, "match")
+    return reconcile_within(_staged_table(spark, folder, "reconcile_within_match"), _ledger(_orders(spark, folder)), 300, "match")
 
 
 # -- detectors ---------------------------------------------------------------------------
@@ -170,12 +183,12 @@ def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.integrity_summary(_classified(spark, folder))
+    return reports.integrity_summary(_classified(spark, folder, "integrity_summary"))
 
 
 def over_attribution_total(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.over_attribution_total(_classified(spark, folder))
+    return reports.over_attribution_total(_classified(spark, folder, "over_attribution_total"))
 
 
 def divergence_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,17 +207,17 @@ def _ledger_with_id(orders: DataFrame) -> DataFrame:
 
 def record_balance(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.record_balance(_orders(spark, folder), _classified(spark, folder))
+    return reports.record_balance(_orders(spark, folder), _classified(spark, folder, "record_balance"))
 
 
 def leak_rate_by_period(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.leak_rate_by_period(_classified(spark, folder))
+    return reports.leak_rate_by_period(_classified(spark, folder, "leak_rate_by_period"))
 
 
 def leak_rate_cutover(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    staged = _staged(spark, folder, keep=("property_id",))
+    staged = _staged_table(spark, folder, "leak_rate_cutover", keep=("property_id",))
     orders = _orders(spark, folder)
     ledger = staging.parse_order_time(orders).select(
         "order_id", "total_price", "financial_status", "created_at_utc", "property_id"
@@ -215,20 +228,20 @@ def leak_rate_cutover(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    staged = _staged(spark, folder)
+    staged = _staged_table(spark, folder, "channel_health_daily")
     classified = classify_integrity(reconcile(staged, _ledger(_orders(spark, folder)), event_carry=("event_date",)))
     return reports.channel_attribution_health(classified.withColumnRenamed("event_event_date", "event_date"), ["event_date"])
 
 
 def channel_health_deduped(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    deduped = detect.dedupe_purchases(_staged(spark, folder))
+    deduped = detect.dedupe_purchases(_staged_table(spark, folder, "channel_health_deduped"))
     return reports.channel_attribution_health(classify_integrity(reconcile(deduped, _ledger(_orders(spark, folder)))))
 
 
 def channel_health_within_tolerance(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    joined = reconcile_within(_staged(spark, folder), _ledger(_orders(spark, folder)), 300, "match")
+    joined = reconcile_within(_staged_table(spark, folder, "channel_health_within_tolerance"), _ledger(_orders(spark, folder)), 300, "match")
     return reports.channel_attribution_health(classify_integrity(joined))
 
 
@@ -241,24 +254,24 @@ def _updated_orders(spark, folder, as_of=None, keep_original=False) -> DataFrame
 def channel_health_restated(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     ledger = _ledger(_updated_orders(spark, folder))
-    return reports.channel_attribution_health(classify_integrity(reconcile(_staged(spark, folder), ledger)))
+    return reports.channel_attribution_health(classify_integrity(reconcile(_staged_table(spark, folder, "channel_health_restated"), ledger)))
 
 
 def channel_health_by_property(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    staged = _staged(spark, folder, keep=("property_id",))
+    staged = _staged_table(spark, folder, "channel_health_by_property", keep=("property_id",))
     classified = classify_integrity(reconcile(staged, _ledger(_orders(spark, folder)), event_carry=("property_id",)))
     return reports.channel_attribution_health(classified.withColumnRenamed("event_property_id", "property_id"), ["property_id"])
 
 
 def revenue_mismatch_pairs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.revenue_mismatch_pairs(_classified(spark, folder))
+    return reports.revenue_mismatch_pairs(_classified(spark, folder, "revenue_mismatch_pairs"))
 
 
 def match_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return reports.match_latency_quantiles(reconcile(_staged(spark, folder), _ledger(_orders(spark, folder))))
+    return reports.match_latency_quantiles(reconcile(_staged_table(spark, folder, "match_latency_quantiles"), _ledger(_orders(spark, folder))))
 
 
 def dropoff_by_referrer_host(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,13 +285,13 @@ def late_reversal_findings(spark: SparkSession, folder: str) -> DataFrame:
     ledger = staging.parse_order_time(updated).select(
         "order_id", "total_price", "financial_status", "created_at_utc", "original_status", "last_updated_at"
     )
-    joined = reconcile(_staged(spark, folder), ledger, order_carry=("original_status", "last_updated_at"))
+    joined = reconcile(_staged_table(spark, folder, "late_reversal_findings"), ledger, order_carry=("original_status", "last_updated_at"))
     return reports.late_reversals(classify_integrity(joined))
 
 
 def duplicate_fire_revenue(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    staged = _staged(spark, folder)
+    staged = _staged_table(spark, folder, "duplicate_fire_revenue")
     return reports.duplicate_fire_revenue(staged, detect.dedupe_purchases(staged))
 
 
@@ -310,8 +323,9 @@ def incremental_shard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     events_path = _t(folder, "tracker_events")
     dates = sorted(r["event_date"] for r in _events(spark, folder).select("event_date").distinct().collect())
     spark.createDataFrame([], schemas.STAGED_PURCHASES).write.partitionBy("event_date").parquet(staged_path)
-    for d in dates:
-        jobs.refresh_shards(spark, events_path, staged_path, d, d)
+    # Each run replaces its own partition folder, so the per-date runs can proceed concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda d: jobs.refresh_shards(spark, events_path, staged_path, d, d), dates))
     return jobs.read_staged(spark, staged_path)
 
 
