@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from reckon import schemas
 from reckon.functions.timeparse import epoch_day, iso_utc_seconds
@@ -71,49 +71,95 @@ def purchase_stream(events: DataFrame, sink: str, checkpoint: str, **trigger) ->
 
 # -- delivery dedup ---------------------------------------------------------------------------
 
-_STATE = StructType([StructField("first_received_ms", LongType())])
+#: State of one id bucket: the ids already emitted and their first arrival (epoch ms).
+_STATE = StructType([StructField("ids", ArrayType(StringType())), StructField("first_ms", ArrayType(LongType()))])
 _TIE_BREAK = ("event_date", "event_timestamp", "event_name", "property_id", "user_id", "ip", "ad_storage", "analytics_storage")
 
-
-def _first_copy(delay_ms: int):
-    def pick(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists or pdf.empty:
-            return
-        # Earliest arrival first, then the server copy, then the smallest scalar values.
-        pdf = pdf.assign(_late=pdf["received_at"].isna(), _not_server=pdf["transport"].ne("server"))
-        order = ["_late", "received_at", "_not_server", "transport", *_TIE_BREAK]
-        first = pdf.sort_values(order, na_position="first", kind="mergesort").head(1)
-        received = first["received_at"].iloc[0]
-        first_ms = int(pd.Timestamp(received).value // 1_000_000) if pd.notna(received) else state.getCurrentWatermarkMs()
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(max(first_ms + delay_ms, state.getCurrentWatermarkMs() + 1))
-        yield first.drop(columns=["_late", "_not_server"])
-
-    return pick
-
-
-def dedupe_stream(deliveries: DataFrame, delay: str = "10 minutes", delay_ms: int = 600_000) -> DataFrame:
+#: Default number of id buckets that carry dedup state.
+DEDUP_BUCKETS = 128
+
+
+def _first_copies(delay_ms: int, columns: list[str]):
+    # Everything the function uses is defined in this closure, so it is shipped to
+    # Python workers by value and runs even where the package is not installed.
+    tie_break = list(_TIE_BREAK)
+
+    def _epoch_ms(ts: pd.Series) -> pd.Series:
+        ts = pd.to_datetime(ts)
+        if ts.dt.tz is not None:
+            ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
+        return (ts - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
+
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        if state.exists:
+            ids, first_ms = state.get
+            seen = pd.DataFrame({"event_id": list(ids or []), "first_ms": list(first_ms or [])})
+        else:
+            seen = pd.DataFrame({"event_id": pd.Series([], dtype=object), "first_ms": pd.Series([], dtype="int64")})
+        # Forget ids whose first arrival plus the delay is behind the watermark.
+        if watermark > 0:
+            seen = seen[seen["first_ms"] + delay_ms > watermark]
+        winners = None
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            if not pdf.empty:
+                # Per id: earliest arrival, then the server copy, then the smallest scalar values.
+                pdf = pdf.assign(_late=pdf["received_at"].isna(), _not_server=pdf["transport"].ne("server"))
+                order = ["event_id", "_late", "received_at", "_not_server", "transport", *tie_break]
+                pdf = pdf.sort_values(order, na_position="first", kind="mergesort")
+                winners = pdf.drop_duplicates("event_id", keep="first")
+                winners = winners[~winners["event_id"].isin(seen["event_id"])]
+                ms = _epoch_ms(winners["received_at"]).fillna(max(watermark, 0))
+                seen = pd.concat([seen, pd.DataFrame({"event_id": winners["event_id"], "first_ms": ms.astype("int64")})])
+        if seen.empty:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((seen["event_id"].tolist(), [int(x) for x in seen["first_ms"]]))
+            state.setTimeoutTimestamp(max(int(seen["first_ms"].min()) + delay_ms, watermark + 1))
+        if winners is not None and not winners.empty:
+            yield winners[columns]
+
+    return run
+
+
+def dedupe_stream(deliveries: DataFrame, delay: str = "10 minutes", delay_ms: int = 600_000,
+                  buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Keep the first copy of each ``event_id`` on a live feed; NULL ids all pass.
 
     Within one micro-batch the earliest ``received_at`` wins, then the
     ``server`` copy; later copies of an id already emitted are dropped.  State
-    for an id is removed once the watermark passes its first arrival plus
-    ``delay``, so it stays bounded.
+    is kept per hash bucket of ids, so each micro-batch makes one vectorised
+    pandas call per bucket rather than one per id; an id is forgotten once the
+    watermark passes its first arrival plus ``delay``, so state stays bounded.
+    Nested columns cross into Python packed as one JSON text column, which the
+    decision never reads, and are unpacked on the JVM side.
     """
     cols = deliveries.columns
-    keyed = deliveries.where(F.col("event_id").isNotNull()).withWatermark("received_at", delay)
-    first = keyed.groupBy("event_id").applyInPandasWithState(
-        _first_copy(delay_ms),
-        outputStructType=deliveries.schema,
+    nested = [f.name for f in deliveries.schema.fields if isinstance(f.dataType, (ArrayType, StructType))]
+    flat = [c for c in cols if c not in nested]
+    packed_schema = StructType([f for f in deliveries.schema.fields if f.name in nested])
+    keyed = (
+        deliveries.where(F.col("event_id").isNotNull())
+        .select(
+            F.pmod(F.xxhash64("event_id"), F.lit(buckets)).alias("_bucket"),
+            *flat,
+            F.to_json(F.struct(*nested)).alias("_packed"),
+        )
+        .withWatermark("received_at", delay)
+    )
+    out_schema = StructType([f for f in deliveries.schema.fields if f.name in flat] + [StructField("_packed", StringType())])
+    first = keyed.groupBy("_bucket").applyInPandasWithState(
+        _first_copies(delay_ms, flat + ["_packed"]),
+        outputStructType=out_schema,
         stateStructType=_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return first.select(*cols).unionByName(deliveries.where(F.col("event_id").isNull()).select(*cols))
+    unpacked = first.withColumn("_nested", F.from_json("_packed", packed_schema))
+    rebuilt = unpacked.select(*[F.col(f"_nested.{c}").alias(c) if c in nested else F.col(c) for c in cols])
+    return rebuilt.unionByName(deliveries.where(F.col("event_id").isNull()).select(*cols))
 
 
 def route_stream(deliveries: DataFrame, sink: str, checkpoint: str, delay: str = "10 minutes", **trigger) -> StreamingQuery:
