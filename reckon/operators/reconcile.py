@@ -82,8 +82,18 @@ CLASSIFIED_COLUMNS = (
 )
 
 
+#: Columns a purchase or order table may lack; they are NULL in the join when absent.
+OPTIONAL = {
+    "session_source": "string", "session_medium": "string", "utm_source": "string", "utm_medium": "string",
+    "utm_campaign": "string", "ga4_revenue": "bigint", "event_timestamp_utc": "timestamp",
+    "created_at_utc": "timestamp", "total_price": "decimal(18,2)", "financial_status": "string",
+}
+
+
 def _side(df: DataFrame, mapping, carry: Sequence[str], prefix: str) -> DataFrame:
-    cols = [F.col(src).alias(dst) for src, dst in mapping]
+    cols = [
+        (F.col(src) if src in df.columns else F.lit(None).cast(OPTIONAL[src])).alias(dst) for src, dst in mapping
+    ]
     cols += [F.col(c).alias(prefix + c) for c in carry]
     return df.select(*cols)
 
