@@ -72,3 +72,28 @@ def hash_rank(df: DataFrame, order_hash: Column, key_cols: Sequence[str], name:
         name, F.col("_offset") + F.row_number().over(within) - F.lit(1)
     )
     return ranked.drop(h, b, "_offset")
+
+
+def hash_pick(df: DataFrame, order_hash: Column, key_cols: Sequence[str], k: int, name: str = "picked", bits: int = 16) -> DataFrame:
+    """Add boolean ``name``: true for exactly the ``k`` rows ranked lowest by (hash, key columns).
+
+    Same selection as ``hash_rank(...) < k`` but without numbering every row:
+    buckets wholly below the k-th row are picked outright, buckets wholly above
+    are not, and only the single bucket holding the k-th row is numbered.
+    """
+    h = "_pick_hash"
+    b = "_pick_bucket"
+    with_hash = df.withColumn(h, order_hash).withColumn(b, F.shiftrightunsigned(F.col(h), 64 - bits))
+    sizes = with_hash.groupBy(b).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(b, "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    tagged = with_hash.join(F.broadcast(offsets), b)
+    inside = F.col("_offset") + F.col("_size") <= F.lit(k)
+    outside = F.col("_offset") >= F.lit(k)
+    settled = tagged.where(inside | outside).withColumn(name, inside)
+    within = Window.partitionBy(b).orderBy(F.col(h), *[F.col(c).asc_nulls_first() for c in key_cols])
+    crossing = (
+        tagged.where(~(inside | outside))
+        .withColumn(name, F.col("_offset") + F.row_number().over(within) - F.lit(1) < F.lit(k))
+    )
+    return settled.unionByName(crossing).drop(h, b, "_size", "_offset")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.numeric import ratio
-from reckon.functions.randomness import COPY_COLUMN, hash_rank, number_copies, row_hash, uniform_int
+from reckon.functions.randomness import COPY_COLUMN, hash_pick, hash_rank, number_copies, row_hash, uniform_int
 from reckon.functions.timeparse import add_seconds
+from reckon.session import checkpointed
 
 #: Defaults of the ledger derivation: share of untracked orders in the final
 #: ledger, share of reversed matched orders, and the random seed.
@@ -36,11 +37,17 @@ def _cents_to_money(cents):
     return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
-def keyed(df: DataFrame, key_cols: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """``df`` and a row key: the given unique key columns, or all columns plus a copy number."""
+def keyed(df: DataFrame, key_cols: Sequence[str] | None = None, materialize: bool = False) -> tuple[DataFrame, list[str]]:
+    """``df`` and a row key: the given unique key columns, or all columns plus a copy number.
+
+    With ``materialize`` the numbered rows are checkpointed to the shared
+    checkpoint folder, so later steps read them instead of recounting copies.
+    """
     if key_cols:
         return df, list(key_cols)
     numbered = number_copies(df)
+    if materialize:
+        numbered = checkpointed(numbered)
     return numbered, list(df.columns) + [COPY_COLUMN]
 
 
@@ -64,10 +71,26 @@ def inject_reversals(df: DataFrame, key: Sequence[str], rate: float = REVERSE_RA
     if n is None:
         n = df.count()
     k = int(Fraction(str(rate)) * n)  # floor for non-negative values
-    ranked = hash_rank(df, row_hash(seed, "pick", key), key, name="_pick")
+    picked = hash_pick(df, row_hash(seed, "pick", key), key, k, name="_pick")
     kind = F.when(F.pmod(row_hash(seed, "kind", key), F.lit(2)) == 0, "voided").otherwise("refunded")
-    status = F.when(F.col("_pick") < F.lit(k), kind).otherwise(F.lit("paid"))
-    return ranked.withColumn("financial_status", status).drop("_pick")
+    status = F.when(F.col("_pick"), kind).otherwise(F.lit("paid"))
+    return picked.withColumn("financial_status", status).drop("_pick")
+
+
+def _matched(df: DataFrame, key: Sequence[str], n: int, rate: float, seed: int, revenue_col: str, time_col: str) -> DataFrame:
+    df = impute_revenue(df, key, seed, revenue_col)
+    df = inject_reversals(df, key, rate, seed, n=n)
+    return jitter_timestamps(df, key, time_col, seed=seed)
+
+
+def _as_orders(df: DataFrame, id_col: str) -> DataFrame:
+    return df.select(
+        F.col(id_col).alias("order_id"),
+        "total_price",
+        "financial_status",
+        "created_at_utc",
+        F.lit(True).alias("has_ga4_match"),
+    )
 
 
 def derive_matched_orders(
@@ -80,17 +103,9 @@ def derive_matched_orders(
     time_col: str = "event_timestamp_utc",
 ) -> DataFrame:
     """One matched order per purchase row: imputed price, injected reversal, jittered time."""
-    df, key = keyed(purchases, key_cols)
-    df = impute_revenue(df, key, seed, revenue_col)
-    df = inject_reversals(df, key, rate, seed)
-    df = jitter_timestamps(df, key, time_col, seed=seed)
-    return df.select(
-        F.col(id_col).alias("order_id"),
-        "total_price",
-        "financial_status",
-        "created_at_utc",
-        F.lit(True).alias("has_ga4_match"),
-    )
+    df, key = keyed(purchases, key_cols, materialize=not key_cols)
+    n = df.count()
+    return _as_orders(_matched(df, key, n, rate, seed, revenue_col, time_col), id_col)
 
 
 def untracked_count(m: int, rate: float = SUPPRESS_RATE) -> int:
@@ -99,31 +114,23 @@ def untracked_count(m: int, rate: float = SUPPRESS_RATE) -> int:
     return int(m * r / (1 - r))
 
 
-def inject_untracked_orders(spark: SparkSession, matched: DataFrame, rate: float = SUPPRESS_RATE, seed: int = SEED) -> DataFrame:
-    """Paid orders without any purchase event, making up ``rate`` of the final ledger.
-
-    Row i gets id ``GHOST_`` + i padded to at least four digits, a price in
-    [15.00, 250.00], and a creation time drawn with replacement from the
-    matched orders' non-NULL times plus 0..3599 s.  The drawn time is found by
-    an equi-join on the exact rank of the times, never by collecting them.
-    """
-    counts = matched.agg(F.count(F.lit(1)).alias("m"), F.count("created_at_utc").alias("t")).first()
-    m, t = int(counts["m"]), int(counts["t"])
-    k = untracked_count(m, rate)
-    ids = spark.range(k).select(F.col("id").alias("_i"))
+def _ghosts(spark: SparkSession, k: int, t: int, seed: int) -> DataFrame:
     key = ["_i"]
-    ghosts = ids.select(
-        "_i",
-        F.format_string("GHOST_%04d", F.col("_i")).alias("order_id"),
+    return spark.range(k).select(
+        F.col("id").alias("_i"),
+        F.format_string("GHOST_%04d", F.col("id")).alias("order_id"),
         _cents_to_money(uniform_int(seed, "ghost_price", key, *UNTRACKED_PRICE_CENTS)).alias("total_price"),
         F.lit("paid").alias("financial_status"),
         (uniform_int(seed, "ghost_pick", key, 0, t - 1) if t > 0 else F.lit(None).cast("long")).alias("_pick"),
         uniform_int(seed, "ghost_delay", key, 0, 3599).alias("_delay"),
         F.lit(False).alias("has_ga4_match"),
     )
-    times = matched.select("created_at_utc").where(F.col("created_at_utc").isNotNull())
-    times, tkey = keyed(times)
-    ranked = hash_rank(times, row_hash(seed, "ghost_times", tkey), tkey, name="_pos").select(
+
+
+def _untracked(spark: SparkSession, times: DataFrame, key: Sequence[str], k: int, t: int, seed: int) -> DataFrame:
+    """``k`` untracked orders; ``times`` holds the non-NULL matched times with a unique row key."""
+    ghosts = _ghosts(spark, k, t, seed)
+    ranked = hash_rank(times, row_hash(seed, "ghost_times", key), key, name="_pos").select(
         F.col("_pos"), F.col("created_at_utc").alias("_base")
     )
     joined = ghosts.join(ranked, ghosts["_pick"] == ranked["_pos"], "left")
@@ -136,11 +143,36 @@ def inject_untracked_orders(spark: SparkSession, matched: DataFrame, rate: float
     )
 
 
+def inject_untracked_orders(spark: SparkSession, matched: DataFrame, rate: float = SUPPRESS_RATE, seed: int = SEED) -> DataFrame:
+    """Paid orders without any purchase event, making up ``rate`` of the final ledger.
+
+    Row i gets id ``GHOST_`` + i padded to at least four digits, a price in
+    [15.00, 250.00], and a creation time drawn with replacement from the
+    matched orders' non-NULL times plus 0..3599 s.  The drawn time is found by
+    an equi-join on the exact rank of the times, never by collecting them.
+    """
+    counts = matched.agg(F.count(F.lit(1)).alias("m"), F.count("created_at_utc").alias("t")).first()
+    m, t = int(counts["m"]), int(counts["t"])
+    times, tkey = keyed(matched.select("created_at_utc").where(F.col("created_at_utc").isNotNull()))
+    return _untracked(spark, times, tkey, untracked_count(m, rate), t, seed)
+
+
 def build_ledger(spark: SparkSession, purchases: DataFrame, key_cols: Sequence[str] | None = None,
-                 suppress_rate: float = SUPPRESS_RATE, reverse_rate: float = REVERSE_RATE, seed: int = SEED) -> DataFrame:
-    """Matched orders plus untracked orders (a bag union)."""
-    matched = derive_matched_orders(purchases, key_cols, reverse_rate, seed)
-    return matched.unionByName(inject_untracked_orders(spark, matched, suppress_rate, seed))
+                 suppress_rate: float = SUPPRESS_RATE, reverse_rate: float = REVERSE_RATE, seed: int = SEED,
+                 id_col: str = "transaction_id", revenue_col: str = "ga4_revenue", time_col: str = "event_timestamp_utc") -> DataFrame:
+    """Matched orders plus untracked orders (a bag union).
+
+    The input is keyed once (and checkpointed when copies had to be
+    numbered); both counts come from one aggregate over it, and the untracked
+    orders draw their times from the matched rows by the same row key.
+    """
+    df, key = keyed(purchases, key_cols, materialize=not key_cols)
+    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count(time_col).alias("t")).first()
+    n, t = int(counts["n"]), int(counts["t"])
+    matched = _matched(df, key, n, reverse_rate, seed, revenue_col, time_col)
+    times = matched.select(*key, "created_at_utc").where(F.col("created_at_utc").isNotNull())
+    ghosts = _untracked(spark, times, key, untracked_count(n, suppress_rate), t, seed)
+    return _as_orders(matched, id_col).unionByName(ghosts)
 
 
 def shuffle_rows(df: DataFrame, seed: int = SEED) -> DataFrame:

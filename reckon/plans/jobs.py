@@ -17,7 +17,7 @@ from reckon import schemas
 from reckon.operators import detect, faults, ledger as ledger_ops, reports
 from reckon.operators.reconcile import classify_integrity, reconcile
 from reckon.operators.staging import STAGED_COLUMNS, clean_seed, stage_purchases
-from reckon.session import Workspace
+from reckon.session import Workspace, checkpointed
 from reckon.sources import tables
 
 
@@ -164,7 +164,7 @@ def setpoint_ledger(spark: SparkSession, seed_csv_path: str, ws: Workspace,
 
 def fault_recovery(spark: SparkSession, events_path: str, seed: int = faults.SEED) -> DataFrame:
     """Build a faulted ledger from deduplicated purchases and count what the detectors recover."""
-    deduped = detect.dedupe_purchases(stage_purchases(tables.scan_events(spark, events_path)))
+    deduped = checkpointed(detect.dedupe_purchases(stage_purchases(tables.scan_events(spark, events_path))))
     n = deduped.count()
     ledger = faults.build_ledger(spark, deduped, ["transaction_id"], seed=seed)
     classified = classify_integrity(reconcile(deduped, ledger))

@@ -347,7 +347,7 @@ def ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
 # -- fault injection ------------------------------------------------------------------------
 
 def _seed_keyed(spark, folder):
-    return faults.keyed(_seed(spark, folder))
+    return faults.keyed(_seed(spark, folder), materialize=True)
 
 
 def impute_revenue(spark: SparkSession, folder: str) -> DataFrame:

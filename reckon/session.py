@@ -39,6 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder: cuts the lineage so later steps
+    (and recovery after a lost executor) read stored rows instead of recomputing."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/reckon/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 class Workspace:
     """A fresh folder for one run of a job, below the shared folder.
 
