@@ -113,9 +113,14 @@ def dedupe_purchases(purchases: DataFrame, columns: Sequence[str] = STAGED_COLUM
     )
 
 
-def dedupe_deliveries(deliveries: DataFrame) -> DataFrame:
+def dedupe_deliveries(deliveries: DataFrame, server: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL ``event_id``: earliest ``received_at``, then the ``server``
-    copy, then the smallest remaining values.  NULL-id rows pass through unchanged."""
+    copy, then the smallest remaining values.  NULL-id rows pass through unchanged.
+
+    Browser and server copies may come as one table or as two (``server``).
+    """
+    if server is not None:
+        deliveries = deliveries.unionByName(server)
     cols = deliveries.columns
     rest = [c for c in cols if c not in ("event_id", "received_at", "transport")]
     order = F.struct(

@@ -32,6 +32,9 @@ UNTRACKED_PRICE_CENTS = (1_500, 25_000)
 
 LEDGER_COLUMNS = ("order_id", "total_price", "financial_status", "created_at_utc", "has_ga4_match")
 
+#: Column of a derived ledger that identifies each row, when requested.
+ROW_KEY = "_row_key"
+
 
 def _cents_to_money(cents):
     return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
@@ -47,7 +50,7 @@ def keyed(df: DataFrame, key_cols: Sequence[str] | None = None, materialize: boo
         return df, list(key_cols)
     numbered = number_copies(df)
     if materialize:
-        numbered = checkpointed(numbered)
+        numbered = checkpointed(numbered, "numbered_rows")
     return numbered, list(df.columns) + [COPY_COLUMN]
 
 
@@ -83,13 +86,14 @@ def _matched(df: DataFrame, key: Sequence[str], n: int, rate: float, seed: int,
     return jitter_timestamps(df, key, time_col, seed=seed)
 
 
-def _as_orders(df: DataFrame, id_col: str) -> DataFrame:
+def _as_orders(df: DataFrame, id_col: str, keep=()) -> DataFrame:
     return df.select(
         F.col(id_col).alias("order_id"),
         "total_price",
         "financial_status",
         "created_at_utc",
         F.lit(True).alias("has_ga4_match"),
+        *keep,
     )
 
 
@@ -159,12 +163,15 @@ def inject_untracked_orders(spark: SparkSession, matched: DataFrame, rate: float
 
 def build_ledger(spark: SparkSession, purchases: DataFrame, key_cols: Sequence[str] | None = None,
                  suppress_rate: float = SUPPRESS_RATE, reverse_rate: float = REVERSE_RATE, seed: int = SEED,
-                 id_col: str = "transaction_id", revenue_col: str = "ga4_revenue", time_col: str = "event_timestamp_utc") -> DataFrame:
+                 id_col: str = "transaction_id", revenue_col: str = "ga4_revenue", time_col: str = "event_timestamp_utc",
+                 with_key: bool = False) -> DataFrame:
     """Matched orders plus untracked orders (a bag union).
 
     The input is keyed once (and checkpointed when copies had to be
     numbered); both counts come from one aggregate over it, and the untracked
     orders draw their times from the matched rows by the same row key.
+    ``with_key`` adds ``_row_key``, unique per output row, so that a later
+    reproducible shuffle needs no copy numbering.
     """
     df, key = keyed(purchases, key_cols, materialize=not key_cols)
     counts = df.agg(F.count(F.lit(1)).alias("n"), F.count(time_col).alias("t")).first()
@@ -172,14 +179,21 @@ def build_ledger(spark: SparkSession, purchases: DataFrame, key_cols: Sequence[s
     matched = _matched(df, key, n, reverse_rate, seed, revenue_col, time_col)
     times = matched.select(*key, "created_at_utc").where(F.col("created_at_utc").isNotNull())
     ghosts = _untracked(spark, times, key, untracked_count(n, suppress_rate), t, seed)
-    return _as_orders(matched, id_col).unionByName(ghosts)
+    orders = _as_orders(matched.withColumn(ROW_KEY, F.concat(F.lit("m"), F.to_json(F.struct(*key)))), id_col, keep=(ROW_KEY,))
+    ghosts = ghosts.withColumn(ROW_KEY, F.concat(F.lit("g"), F.col("order_id")))
+    ledger = orders.unionByName(ghosts)
+    return ledger if with_key else ledger.drop(ROW_KEY)
+
 
+def shuffle_rows(df: DataFrame, seed: int = SEED, key_cols: Sequence[str] | None = None) -> DataFrame:
+    """The same rows with ``position`` = a reproducible permutation of 0..N-1.
 
-def shuffle_rows(df: DataFrame, seed: int = SEED) -> DataFrame:
-    """The same rows with ``position`` = a reproducible permutation of 0..N-1."""
-    numbered, key = keyed(df)
+    ``key_cols`` names columns that identify rows uniquely; without them exact
+    copies are numbered first.
+    """
+    numbered, key = keyed(df, key_cols)
     ranked = hash_rank(numbered, row_hash(seed, "shuffle", key), key, name="position")
-    return ranked.select(*df.columns, "position")
+    return ranked.select(*[c for c in df.columns if c not in (key_cols or ())], "position")
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:

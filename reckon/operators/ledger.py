@@ -50,7 +50,13 @@ def apply_updates(orders: DataFrame, updates: DataFrame, as_of=None, keep_origin
     ``keep_original`` adds ``original_status`` (the status as exported).
     """
     win = latest_updates(updates, as_of)
-    joined = orders.join(win, orders["order_id"] == win["_uid"], "left")
+    # Orders with a NULL id take no update; they bypass the join instead of
+    # all hashing into one shuffle partition.
+    keyed = orders.where(F.col("order_id").isNotNull())
+    unkeyed = orders.where(F.col("order_id").isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in win.schema.fields]
+    )
+    joined = keyed.join(win, keyed["order_id"] == win["_uid"], "left").unionByName(unkeyed)
     hit = F.col("_uid").isNotNull()
     out = [
         F.col("order_id"),

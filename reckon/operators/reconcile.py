@@ -108,14 +108,20 @@ def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None) -> D
     cond = key if band is None else key & band
     e, o = events.alias("e"), orders.alias("o")
     pairs = e.join(o, cond, "inner").select("e.*", "o.*")
+    # Rows with a NULL id never match; they bypass the joins instead of all
+    # hashing into one shuffle partition.
+    keyed_events = events.where(F.col("ga4_transaction_id").isNotNull())
+    keyed_orders = orders.where(F.col("shopify_order_id").isNotNull())
     if band is None:
-        order_ids = orders.select(F.col("shopify_order_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        event_ids = events.select(F.col("ga4_transaction_id").alias("_k")).distinct()
-        events_only = events.join(order_ids, events["ga4_transaction_id"] == order_ids["_k"], "left_anti")
-        orders_only = orders.join(event_ids, orders["shopify_order_id"] == event_ids["_k"], "left_anti")
+        order_ids = keyed_orders.select(F.col("shopify_order_id").alias("_k")).distinct()
+        event_ids = keyed_events.select(F.col("ga4_transaction_id").alias("_k")).distinct()
+        events_only = keyed_events.join(order_ids, keyed_events["ga4_transaction_id"] == order_ids["_k"], "left_anti")
+        orders_only = keyed_orders.join(event_ids, keyed_orders["shopify_order_id"] == event_ids["_k"], "left_anti")
     else:
-        events_only = e.join(o, cond, "left_anti")
-        orders_only = o.join(e, cond, "left_anti")
+        events_only = keyed_events.alias("e").join(o, cond, "left_anti")
+        orders_only = keyed_orders.alias("o").join(e, cond, "left_anti")
+    events_only = events_only.unionByName(events.where(F.col("ga4_transaction_id").isNull()))
+    orders_only = orders_only.unionByName(orders.where(F.col("shopify_order_id").isNull()))
     events_only = events_only.select(*[F.col(c) for c in events.columns], *_nulls(orders))
     orders_only = orders_only.select(*_nulls(events), *[F.col(c) for c in orders.columns])
     return pairs.unionByName(events_only).unionByName(orders_only)

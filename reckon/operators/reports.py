@@ -184,11 +184,23 @@ def row_time() -> Column:
     return F.coalesce(F.col("ga4_event_timestamp_utc"), F.col("shopify_timestamp"))
 
 
-def leak_rate_by_period(classified: DataFrame) -> DataFrame:
-    """Status counts and shares per UTC day of the row time."""
-    rows = classified.where(row_time().isNotNull()).withColumn("day", epoch_day(row_time()))
-    agg = rows.groupBy("day").agg(*_status_counts(["day"]))
-    return agg.select("day", "rows", "verified", "fm01", "fm03", "fm05", *_status_shares())
+def leak_rate_by_period(classified: DataFrame, period: str = "1 day", cutover=None) -> DataFrame:
+    """Status counts and shares per UTC day of the row time (event time, else order time).
+
+    ``period`` other than one day groups by the start of fixed windows of that
+    length (``period_start``); ``cutover`` (an instant) groups rows into
+    ``before`` and ``after`` it instead (``period``).
+    """
+    rows = classified.where(row_time().isNotNull())
+    if cutover is not None:
+        at = F.lit(cutover).cast("timestamp") if isinstance(cutover, str) else F.lit(cutover)
+        key, name = F.when(row_time() < at, "before").otherwise("after"), "period"
+    elif period == "1 day":
+        key, name = epoch_day(row_time()), "day"
+    else:
+        key, name = F.window(row_time(), period).start, "period_start"
+    agg = rows.withColumn(name, key).groupBy(name).agg(*_status_counts([name]))
+    return agg.select(name, "rows", "verified", "fm01", "fm03", "fm05", *_status_shares())
 
 
 def leak_rate_cutover(classified: DataFrame, properties: DataFrame) -> DataFrame:

@@ -134,6 +134,25 @@ def parse_order_time(orders: DataFrame, column: str = "created_at", name: str =
     return orders.withColumn(name, iso_utc_seconds(column))
 
 
+def shift_event_time(df: DataFrame, column: str = "event_timestamp", offset_hours: float = 0, zone: str | None = None,
+                     name: str = "event_timestamp_utc") -> DataFrame:
+    """Add ``name``: epoch microseconds as a UTC instant, optionally re-read as local time.
+
+    With ``zone`` (an IANA zone name) the microseconds are read as wall time of
+    that zone, using its offset on each date; with ``offset_hours`` a fixed
+    shift is added instead.  A zone is preferred: a fixed offset is wrong for
+    half of the year wherever daylight saving applies.
+    """
+    utc = from_micros(column)
+    if zone is not None:
+        value = wall_time_in_zone(utc, F.lit(zone))
+    elif offset_hours:
+        value = F.timestamp_micros(F.unix_micros(utc) + F.lit(int(round(offset_hours * 3_600_000_000))))
+    else:
+        value = utc
+    return df.withColumn(name, value)
+
+
 def normalize_event_time(events: DataFrame, properties: DataFrame | None = None) -> DataFrame:
     """Event microseconds as UTC, and read as wall time of the property's zone.
 

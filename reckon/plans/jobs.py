@@ -9,6 +9,7 @@ the raw events) and lets several reports share one stored join.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,14 @@ def fmea_detection(spark: SparkSession, events_path: str, orders_path: str, regi
         "FM-04": detect.find_stripped_utm(plain),
         "FM-05": detect.find_duplicate_fires(plain),
     }
+    # The five finding sets are independent jobs; write them concurrently.
+    with ThreadPoolExecutor(max_workers=len(findings)) as pool:
+        written = dict(zip(findings, pool.map(
+            lambda item: ws.write(item[1], "findings_" + item[0].replace("-", "").lower()), findings.items()
+        )))
     counts = None
-    for mode, df in findings.items():
-        written = ws.write(df, "findings_" + mode.replace("-", "").lower())
-        c = written.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(mode).alias("mode_id"), "findings")
+    for mode, df in written.items():
+        c = df.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(mode).alias("mode_id"), "findings")
         counts = c if counts is None else counts.unionByName(c)
     register = spark.read.schema(schemas.FAILURE_MODES).parquet(register_path)
     return reports.rank_failure_modes(counts, register)
@@ -153,8 +158,9 @@ def setpoint_ledger(spark: SparkSession, seed_csv_path: str, ws: Workspace,
     ``ledger_summary`` table; returns the ledger read back from the CSV.
     """
     cleaned = clean_seed(tables.read_seed_csv(spark, seed_csv_path))
-    ledger = faults.build_ledger(spark, cleaned, None, suppress_rate, reverse_rate, seed)
-    ordered = faults.shuffle_rows(ledger, seed).orderBy("position").drop("position")
+    ledger = ws.write(faults.build_ledger(spark, cleaned, None, suppress_rate, reverse_rate, seed, with_key=True), "ledger")
+    shuffled = ws.write(faults.shuffle_rows(ledger, seed, key_cols=[faults.ROW_KEY]), "ledger_shuffled")
+    ordered = shuffled.orderBy("position").drop("position")
     csv_path = ws.path("ledger_csv")
     tables.write_ledger_csv(ordered, csv_path, mode="overwrite")
     written = tables.read_ledger(spark, csv_path, fmt="csv")
@@ -164,7 +170,7 @@ def setpoint_ledger(spark: SparkSession, seed_csv_path: str, ws: Workspace,
 
 def fault_recovery(spark: SparkSession, events_path: str, seed: int = faults.SEED) -> DataFrame:
     """Build a faulted ledger from deduplicated purchases and count what the detectors recover."""
-    deduped = checkpointed(detect.dedupe_purchases(stage_purchases(tables.scan_events(spark, events_path))))
+    deduped = checkpointed(detect.dedupe_purchases(stage_purchases(tables.scan_events(spark, events_path))), "deduped_purchases")
     n = deduped.count()
     ledger = faults.build_ledger(spark, deduped, ["transaction_id"], seed=seed)
     classified = classify_integrity(reconcile(deduped, ledger))

@@ -17,7 +17,7 @@ from reckon import schemas
 from reckon.operators import detect, faults, ledger as ledger_ops, reports, routing, staging
 from reckon.operators.reconcile import classify_integrity, reconcile, reconcile_within
 from reckon.plans import jobs
-from reckon.session import Workspace, use_utc
+from reckon.session import Workspace, checkpointed, use_utc
 from reckon.sources import tables
 
 REFERRER = {"page_referrer": ("page_referrer", "string_value")}
@@ -380,7 +380,8 @@ def inject_untracked_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return faults.shuffle_rows(faults.build_ledger(spark, _seed(spark, folder)))
+    ledger = checkpointed(faults.build_ledger(spark, _seed(spark, folder), with_key=True), "ledger")
+    return faults.shuffle_rows(ledger, key_cols=[faults.ROW_KEY])
 
 
 def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,13 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df.checkpoint()`` into the shared folder: cuts the lineage so later steps
-    (and recovery after a lost executor) read stored rows instead of recomputing."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/reckon/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written once as Parquet below the shared folder and read back.
+
+    This cuts the lineage: later steps, and recovery after a lost executor,
+    read the stored rows instead of recomputing them.  Unlike an RDD
+    checkpoint it computes ``df`` once and stores it columnar and compressed.
+    """
+    return Workspace(df.sparkSession, "checkpoints").write(df, name)
 
 
 class Workspace:

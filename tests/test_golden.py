@@ -72,3 +72,23 @@ def test_over_attribution_total(classified):
     row = reports.over_attribution_total(classified).first()
     assert (row.ga4_reported_conversions, row.ga4_reported_revenue, row.true_conversions, row.phantom_revenue_leak) == (7, 360.0, 7, 80.0)
     assert row.over_attribution_error_pct == 22.22
+
+
+def test_leak_rates_by_hour_and_cutover(classified):
+    import datetime as dt
+
+    hourly = {r.period_start.hour: r.rows for r in reports.leak_rate_by_period(classified, period="1 hour").collect()}
+    assert hourly == {10: 7, 11: 2, 12: 3}
+    split = {r.period: (r.rows, r.fm01) for r in reports.leak_rate_by_period(classified, cutover=dt.datetime(2021, 1, 5, 11, 30)).collect()}
+    assert split == {"before": (9, 0), "after": (3, 2)}
+
+
+def test_event_time_shift(spark):
+    from reckon.operators.staging import shift_event_time
+
+    df = golden.events_df(spark).limit(1)
+    fixed = shift_event_time(df, offset_hours=4).first().event_timestamp_utc
+    zoned = shift_event_time(df, zone="America/Toronto").first().event_timestamp_utc
+    plain = shift_event_time(df).first().event_timestamp_utc
+    assert (fixed - plain).total_seconds() == 4 * 3600
+    assert (zoned - plain).total_seconds() == 5 * 3600
