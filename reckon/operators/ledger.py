@@ -93,3 +93,23 @@ def validate_orders(orders: DataFrame, known_statuses=KNOWN_STATUSES) -> DataFra
         reason.isNull().alias("valid"),
         reason.alias("reason"),
     )
+
+
+def update_conflicts(updates: DataFrame) -> DataFrame:
+    """Orders changed more than once at the same instant with different statuses.
+
+    The upsert settles such ties by the larger ``update_id``; this lists them
+    so the source of the conflicting changes can be fixed.  One row per
+    (order, instant) with at least two distinct non-NULL statuses.
+    """
+    u = updates.where(F.col("financial_status").isNotNull())
+    return (
+        u.groupBy("order_id", "updated_at")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.array_sort(F.collect_set("financial_status")).alias("statuses"),
+            F.max_by("financial_status", "update_id").alias("applied_status"),
+            F.max("update_id").alias("applied_update_id"),
+        )
+        .where(F.size("statuses") > 1)
+    )

@@ -225,3 +225,28 @@ def late_event_report(events: DataFrame) -> DataFrame:
             F.count_if(F.col("event_name") == F.lit("purchase")).alias("purchases"),
         )
     )
+
+
+def repeated_param_keys(events: DataFrame) -> DataFrame:
+    """Per shard and parameter key, events whose bag carries the key more than once.
+
+    A repeated key makes a lookup ambiguous (the first entry wins), so this
+    monitors the tracker's tagging quality.  The bag's distinct keys are
+    exploded per event (a narrow step) before a partially aggregated count.
+    """
+    keys = F.col("event_params").getField("key")
+    per_key = events.select(
+        "event_date",
+        "event_name",
+        F.explode(F.array_distinct(F.filter(keys, lambda k: k.isNotNull()))).alias("key"),
+        keys.alias("_keys"),
+    )
+    occurrences = F.size(F.col("_keys")) - F.size(F.array_remove(F.col("_keys"), F.col("key")))
+    return (
+        per_key.where(occurrences > 1)
+        .groupBy("event_date", "key")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_name") == F.lit("purchase")).alias("purchases"),
+        )
+    )

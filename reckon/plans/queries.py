@@ -466,3 +466,15 @@ def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:
     run_to_completion(route_stream(_stream(spark, folder, "deliveries"), ws.path("routed"), ws.path("checkpoint")))
     routed = spark.read.parquet(ws.path("routed"))
     return routed.select(*routing.ROUTED_COLUMNS)
+
+
+# -- data-quality monitors --------------------------------------------------------------------
+
+def order_update_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return ledger_ops.update_conflicts(tables.read_table(spark, folder, "order_updates"))
+
+
+def repeated_param_keys(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return staging.repeated_param_keys(_events(spark, folder))
