@@ -1,23 +1,23 @@
-"""Every query with a reference SQL statement returns the same bag of rows as DuckDB does."""
+"""Every query with a result SQL statement returns the same bag of rows as DuckDB does."""
 
 import pytest
 
-from reckon.plans import reference_sql, reference_sql_names
+from reckon.plans import result_sql, result_sql_names
 from reckon.plans.catalog import BATCH_QUERIES
 from tests.compare import bag_diff, duck, rows_of_duck, rows_of_spark
 
-NAMES = [n for n in reference_sql_names() if n in BATCH_QUERIES]
+NAMES = [n for n in result_sql_names() if n in BATCH_QUERIES]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, name, folder_name):
+def test_query_matches_result_sql(spark, name, folder_name):
     import os
     from tests.conftest import data_root
 
     folder = os.path.join(data_root(), folder_name)
     df = BATCH_QUERIES[name](spark, folder)
-    cols, expected = rows_of_duck(duck(folder), reference_sql(name))
+    cols, expected = rows_of_duck(duck(folder), result_sql(name))
     assert list(df.columns) == list(cols)
     got = rows_of_spark(df)
     only_spark, only_duck = bag_diff(got, expected)
