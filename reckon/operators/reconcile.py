@@ -137,6 +137,19 @@ def tag_join_bucket(joined: DataFrame) -> DataFrame:
     return joined.withColumn("join_bucket", bucket)
 
 
+def _order_map(ledger: DataFrame):
+    if "has_ga4_match" in ledger.columns:
+        return ORDER_SIDE + (("has_ga4_match", "has_ga4_match"),)
+    return ORDER_SIDE
+
+
+def _joined_columns(joined: DataFrame) -> list[str]:
+    # Joined columns, the ledger's match flag when present, the bucket, then carried columns.
+    flag = ["has_ga4_match"] if "has_ga4_match" in joined.columns else []
+    carried = [c for c in joined.columns if c not in JOINED_COLUMNS and c not in ("has_ga4_match", "join_bucket")]
+    return [*JOINED_COLUMNS, *flag, "join_bucket", *carried]
+
+
 def reconcile(
     purchases: DataFrame,
     ledger: DataFrame,
@@ -149,15 +162,10 @@ def reconcile(
     ``has_ga4_match`` is kept when the ledger carries it.  ``event_carry`` and
     ``order_carry`` pass more columns through, prefixed ``event_`` and ``order_``.
     """
-    order_map = ORDER_SIDE + (("has_ga4_match", "has_ga4_match"),) if "has_ga4_match" in ledger.columns else ORDER_SIDE
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
-    orders = _side(ledger, order_map, order_carry, "order_")
+    orders = _side(ledger, _order_map(ledger), order_carry, "order_")
     joined = tag_join_bucket(_outer_match(events, orders, None))
-    extra = (["has_ga4_match"] if "has_ga4_match" in ledger.columns else []) + [
-        "event_" + c for c in event_carry
-    ] + ["order_" + c for c in order_carry]
-    return joined.select(*JOINED_COLUMNS, *[c for c in extra if c == "has_ga4_match"], "join_bucket",
-                         *[c for c in extra if c != "has_ga4_match"])
+    return joined.select(*_joined_columns(joined))
 
 
 def within_seconds(seconds: int = 300) -> Column:
@@ -189,12 +197,10 @@ def reconcile_within(
         return joined.withColumn("within_tolerance", flag)
     if mode != "match":
         raise ValueError("mode must be 'flag' or 'match'")
-    order_map = ORDER_SIDE + (("has_ga4_match", "has_ga4_match"),) if "has_ga4_match" in ledger.columns else ORDER_SIDE
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
-    orders = _side(ledger, order_map, order_carry, "order_")
+    orders = _side(ledger, _order_map(ledger), order_carry, "order_")
     joined = tag_join_bucket(_outer_match(events, orders, within_seconds(seconds)))
-    extra = [c for c in joined.columns if c not in JOINED_COLUMNS and c != "join_bucket"]
-    return joined.select(*JOINED_COLUMNS, "join_bucket", *extra)
+    return joined.select(*_joined_columns(joined))
 
 
 def revenue_delta() -> Column:
