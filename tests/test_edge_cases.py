@@ -96,3 +96,25 @@ def test_reports_on_empty_input(spark):
     assert reports.integrity_summary(classified).count() == 0
     total = reports.over_attribution_total(classified).first()
     assert total.ga4_reported_conversions == 0 and total.ga4_reported_revenue is None and total.over_attribution_error_pct is None
+
+
+def test_local_wall_time_across_daylight_saving(spark):
+    from reckon.functions.timeparse import from_micros, wall_time_in_zone
+
+    def micros(s):
+        return int(dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    rows = [
+        (micros("2025-03-09T02:30:00"), "America/Toronto"),  # skipped hour: offset before the change
+        (micros("2025-11-02T01:30:00"), "America/Toronto"),  # repeated hour: the earlier instant
+        (micros("2025-03-30T01:30:00"), "Europe/London"),
+        (micros("2025-03-09T12:00:00"), "America/Toronto"),
+    ]
+    df = spark.createDataFrame(rows, "us long, tz string")
+    got = [r.t for r in df.select(wall_time_in_zone(from_micros("us"), F.col("tz")).alias("t")).collect()]
+    assert got == [
+        dt.datetime(2025, 3, 9, 7, 30),
+        dt.datetime(2025, 11, 2, 5, 30),
+        dt.datetime(2025, 3, 30, 1, 30),
+        dt.datetime(2025, 3, 9, 16, 0),
+    ]
