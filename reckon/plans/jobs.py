@@ -172,7 +172,8 @@ def fault_recovery(spark: SparkSession, events_path: str, seed: int = faults.SEE
     """Build a faulted ledger from deduplicated purchases and count what the detectors recover."""
     deduped = checkpointed(detect.dedupe_purchases(stage_purchases(tables.scan_events(spark, events_path))), "deduped_purchases")
     n = deduped.count()
-    ledger = faults.build_ledger(spark, deduped, ["transaction_id"], seed=seed)
+    # The reconciliation reads the ledger in three branches; store it once.
+    ledger = checkpointed(faults.build_ledger(spark, deduped, ["transaction_id"], seed=seed), "ledger")
     classified = classify_integrity(reconcile(deduped, ledger))
     s = F.col("integrity_status")
     from reckon.operators.reconcile import FM01, FM03, FM05, VERIFIED
