@@ -26,8 +26,7 @@ SUPPRESS_RATE = 0.15
 REVERSE_RATE = 0.05
 SEED = 42
 
-#: Cent bounds of imputed prices: matched orders, untracked orders.
-MATCHED_PRICE_CENTS = (2_500, 25_000)
+#: Cent bounds of the prices of untracked orders.
 UNTRACKED_PRICE_CENTS = (1_500, 25_000)
 
 LEDGER_COLUMNS = ("order_id", "total_price", "financial_status", "created_at_utc", "has_ga4_match")
@@ -54,10 +53,12 @@ def keyed(df: DataFrame, key_cols: Sequence[str] | None = None, materialize: boo
     return numbered, list(df.columns) + [COPY_COLUMN]
 
 
-def impute_revenue(df: DataFrame, key: Sequence[str], seed: int = SEED, revenue: str = "ga4_revenue") -> DataFrame:
-    """``total_price``: revenue rounded to cents when above 0, else a uniform amount in [25.00, 250.00]."""
+def impute_revenue(df: DataFrame, key: Sequence[str], seed: int = SEED, revenue: str = "ga4_revenue",
+                   low: float = 25, high: float = 250) -> DataFrame:
+    """``total_price``: revenue rounded to cents when above 0, else a uniform 2-decimal
+    amount in [``low``, ``high``] (default [25.00, 250.00])."""
     r = F.col(revenue)
-    drawn = _cents_to_money(uniform_int(seed, "price", key, *MATCHED_PRICE_CENTS))
+    drawn = _cents_to_money(uniform_int(seed, "price", key, int(round(low * 100)), int(round(high * 100))))
     kept = F.round(r.cast("double"), 2).cast("decimal(18,2)")
     return df.withColumn("total_price", F.when(r > 0, kept).otherwise(drawn))
 

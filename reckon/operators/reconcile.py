@@ -210,6 +210,11 @@ def revenue_delta() -> Column:
     return F.round(price - revenue, 2).cast("double")
 
 
+def with_revenue_delta(joined: DataFrame) -> DataFrame:
+    """``joined`` with ``revenue_delta`` (order price minus event revenue, NULL as 0, 2 decimals)."""
+    return joined.withColumn("revenue_delta", revenue_delta())
+
+
 def integrity_status(reversed_statuses=REVERSED_STATUSES) -> Column:
     bucket = F.col("join_bucket")
     return (
