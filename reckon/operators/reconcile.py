@@ -102,7 +102,33 @@ def _nulls(like: DataFrame) -> list[Column]:
     return [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields]
 
 
-def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None) -> DataFrame:
+#: An id fired more often than this is handled as a hot id (see :func:`_events_without_orders`).
+HOT_ID_ROWS = 1_000_000
+
+
+def _events_without_orders(events: DataFrame, order_ids: DataFrame, hot_threshold: int) -> DataFrame:
+    """Event rows whose id is in no order, without one task probing every copy of a hot id.
+
+    Ids staged more than ``hot_threshold`` times are found with a partially
+    aggregated count; there are at most rows / ``hot_threshold`` of them, so
+    that set (with whether each has an order) is broadcast, and hot rows are
+    settled by a map-side lookup.  Only the remaining rows take the shuffled
+    anti-join, where no id dominates a partition.
+    """
+    key = "ga4_transaction_id"
+    counts = events.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(hot_threshold)).select("_h")
+    hot = hot.join(order_ids, hot["_h"] == order_ids["_k"], "left").select(
+        "_h", F.col("_k").isNotNull().alias("_has_order")
+    )
+    tagged = events.join(F.broadcast(hot), events[key] == hot["_h"], "left")
+    hot_rows = tagged.where(F.col("_h").isNotNull() & ~F.col("_has_order")).select(*events.columns)
+    cold = tagged.where(F.col("_h").isNull()).select(*events.columns)
+    cold_rows = cold.join(order_ids, cold[key] == order_ids["_k"], "left_anti")
+    return cold_rows.unionByName(hot_rows)
+
+
+def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
     """Full outer match of renamed event and order rows on the id (plus an optional band)."""
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")
     cond = key if band is None else key & band
@@ -115,7 +141,7 @@ def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None) -> D
     if band is None:
         order_ids = keyed_orders.select(F.col("shopify_order_id").alias("_k")).distinct()
         event_ids = keyed_events.select(F.col("ga4_transaction_id").alias("_k")).distinct()
-        events_only = keyed_events.join(order_ids, keyed_events["ga4_transaction_id"] == order_ids["_k"], "left_anti")
+        events_only = _events_without_orders(keyed_events, order_ids, hot_threshold)
         orders_only = keyed_orders.join(event_ids, keyed_orders["shopify_order_id"] == event_ids["_k"], "left_anti")
     else:
         events_only = keyed_events.alias("e").join(o, cond, "left_anti")
@@ -155,16 +181,19 @@ def reconcile(
     ledger: DataFrame,
     event_carry: Sequence[str] = (),
     order_carry: Sequence[str] = (),
+    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
     """Full outer join of staged purchases to ledger orders on exact id text.
 
     k events and m orders of one id give k × m rows; NULL ids never match.
     ``has_ga4_match`` is kept when the ledger carries it.  ``event_carry`` and
     ``order_carry`` pass more columns through, prefixed ``event_`` and ``order_``.
+    Ids staged more than ``hot_id_rows`` times take a broadcast path for the
+    unmatched-event branch.
     """
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
     orders = _side(ledger, _order_map(ledger), order_carry, "order_")
-    joined = tag_join_bucket(_outer_match(events, orders, None))
+    joined = tag_join_bucket(_outer_match(events, orders, None, hot_id_rows))
     return joined.select(*_joined_columns(joined))
 
 

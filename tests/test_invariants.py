@@ -69,3 +69,12 @@ def test_latency_quantiles_are_within_the_rank_bound(spark, small_dir):
         hi = sum(x <= r.latency_s for x in lat)
         target = r.q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_hot_id_path_gives_the_same_rows(inputs):
+    staged, orders = inputs
+    ledger = ledger_from_orders(orders)
+    # A threshold of one fire sends every repeated id down the broadcast path.
+    hot = reconcile(staged, ledger, hot_id_rows=1)
+    plain = reconcile(staged, ledger)
+    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
