@@ -106,28 +106,30 @@ def _nulls(like: DataFrame) -> list[Column]:
 HOT_ID_ROWS = 1_000_000
 
 
-def _events_without_orders(events: DataFrame, order_ids: DataFrame, hot_threshold: int) -> DataFrame:
-    """Event rows whose id is in no order, without one task probing every copy of a hot id.
+def rows_without_ids(rows: DataFrame, key: str, ids: DataFrame, id_col: str = "_k", hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
+    """Rows whose ``key`` is not among ``ids`` (distinct, non-NULL), skew-safely.
 
-    Ids staged more than ``hot_threshold`` times are found with a partially
+    A plain anti-join sends every copy of a hot key to one task.  Keys
+    occurring more than ``hot_threshold`` times are found with a partially
     aggregated count; there are at most rows / ``hot_threshold`` of them, so
-    that set (with whether each has an order) is broadcast, and hot rows are
-    settled by a map-side lookup.  Only the remaining rows take the shuffled
-    anti-join, where no id dominates a partition.
+    that set (with whether each key is in ``ids``) is broadcast and hot rows
+    are settled by a map-side lookup.  Only the remaining rows take the
+    shuffled anti-join, where no key dominates a partition.
     """
-    key = "ga4_transaction_id"
-    counts = events.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > F.lit(hot_threshold)).select("_h")
-    hot = hot.join(order_ids, hot["_h"] == order_ids["_k"], "left").select(
-        "_h", F.col("_k").isNotNull().alias("_has_order")
-    )
-    tagged = events.join(F.broadcast(hot), events[key] == hot["_h"], "left")
-    hot_rows = tagged.where(F.col("_h").isNotNull() & ~F.col("_has_order")).select(*events.columns)
-    cold = tagged.where(F.col("_h").isNull()).select(*events.columns)
-    cold_rows = cold.join(order_ids, cold[key] == order_ids["_k"], "left_anti")
+    hot = hot.join(ids, hot["_h"] == ids[id_col], "left").select("_h", F.col(id_col).isNotNull().alias("_found"))
+    tagged = rows.join(F.broadcast(hot), rows[key] == hot["_h"], "left")
+    hot_rows = tagged.where(F.col("_h").isNotNull() & ~F.col("_found")).select(*rows.columns)
+    cold = tagged.where(F.col("_h").isNull()).select(*rows.columns)
+    cold_rows = cold.join(ids, cold[key] == ids[id_col], "left_anti")
     return cold_rows.unionByName(hot_rows)
 
 
+def _events_without_orders(events: DataFrame, order_ids: DataFrame, hot_threshold: int) -> DataFrame:
+    return rows_without_ids(events, "ga4_transaction_id", order_ids, "_k", hot_threshold)
+
+
 def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
     """Full outer match of renamed event and order rows on the id (plus an optional band)."""
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")

@@ -78,3 +78,10 @@ def test_hot_id_path_gives_the_same_rows(inputs):
     hot = reconcile(staged, ledger, hot_id_rows=1)
     plain = reconcile(staged, ledger)
     assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_orphans_on_the_hot_path(inputs):
+    staged, orders = inputs
+    hot = detect.find_orphan_purchases(staged, orders, hot_id_rows=1)
+    plain = detect.find_orphan_purchases(staged, orders)
+    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
