@@ -114,3 +114,50 @@ def test_live_reconcile_resumes(spark, small_dir, tmp_path):
     ledger = ledger_from_orders(orders).where(F.col("created_at_utc").isNotNull())
     expected = classify_integrity(reconcile_within(stage_purchases(events), ledger, 300, "match"))
     assert _bag(got.select(*expected.columns)) == _bag(expected)
+
+
+def test_live_leak_rate_resumes_without_double_counting(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from reckon.operators.reconcile import classify_integrity, reconcile_within
+    from reckon.sources.tables import ledger_from_orders
+    from reckon.streaming import reconcile_stream
+    from reckon.operators.reports import leak_rate_by_period
+    from reckon.streaming.jobs import leak_rate_sink, live_orders, read_daily_leak_rate
+
+    events = spark.read.schema(schemas.TRACKER_EVENTS).parquet(os.path.join(small_dir, "tracker_events.parquet"))
+    orders = spark.read.schema(schemas.SHOP_ORDERS).parquet(os.path.join(small_dir, "shop_orders.parquet"))
+    cut_us = int(dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    ev_dir, od_dir = tmp_path / "events", tmp_path / "orders"
+    from reckon.functions.timeparse import iso_utc_seconds
+
+    order_time = F.unix_micros(iso_utc_seconds("created_at"))
+    # Made-up far-future rows, landed last, move the watermark past every real row.
+    sentinel_event = spark.createDataFrame(
+        [("21000101", 4102444800000000, "purchase", [("transaction_id", ("sentinel-e", None, None))], "s", None, 0, None, None)],
+        schemas.TRACKER_EVENTS,
+    )
+    sentinel_order = spark.createDataFrame(
+        [("sentinel-o", "#s", 0, None, "USD", "paid", "2100-01-01T00:00:00Z", "web", None)], schemas.SHOP_ORDERS
+    )
+    events.where(F.col("event_timestamp") < cut_us).write.parquet(str(ev_dir / "part=1"))
+    orders.where(F.coalesce(order_time, F.lit(0)) < cut_us).write.parquet(str(od_dir / "part=1"))
+    table, ckpt = str(tmp_path / "leak_rate"), str(tmp_path / "ckpt")
+
+    def run():
+        ev = read_stream(spark, str(ev_dir), schemas.TRACKER_EVENTS)
+        od = read_stream(spark, str(od_dir), schemas.SHOP_ORDERS)
+        live = reconcile_stream(stage_purchases(ev), live_orders(od)).where(
+            ~F.coalesce(F.col("ga4_transaction_id").startswith("sentinel"), F.lit(False))
+            & ~F.coalesce(F.col("shopify_order_id").startswith("sentinel"), F.lit(False))
+        )
+        run_to_completion(leak_rate_sink(live, table, ckpt))
+
+    run()
+    events.where(F.col("event_timestamp") >= cut_us).unionByName(sentinel_event).write.parquet(str(ev_dir / "part=2"))
+    orders.where(F.coalesce(order_time, F.lit(0)) >= cut_us).unionByName(sentinel_order).write.parquet(str(od_dir / "part=2"))
+    run()
+    ledger = ledger_from_orders(orders).where(F.col("created_at_utc").isNotNull())
+    expected = leak_rate_by_period(classify_integrity(reconcile_within(stage_purchases(events), ledger, 300, "match")))
+    got = read_daily_leak_rate(spark, table)
+    assert _bag(got.select(*expected.columns)) == _bag(expected)
