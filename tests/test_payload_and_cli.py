@@ -1,6 +1,5 @@
 """Payload shaping, URL parsing edge cases and the command line."""
 
-from pyspark.sql import functions as F
 
 from reckon.functions.urls import url_host, url_path
 from reckon.operators.routing import shape_payload
