@@ -130,6 +130,34 @@ def _events_without_orders(events: DataFrame, order_ids: DataFrame, hot_threshol
     return rows_without_ids(events, "ga4_transaction_id", order_ids, "_k", hot_threshold)
 
 
+#: Largest set of orders of hot ids that is broadcast for the band anti-join.
+MAX_BROADCAST_ORDERS = 1_000_000
+
+
+def _events_outside_band(events: DataFrame, orders: DataFrame, cond: Column, hot_threshold: int) -> DataFrame:
+    """Event rows with no order of the same id inside the band.
+
+    Orders of hot ids (ids staged more than ``hot_threshold`` times) are
+    counted; when there are at most ``MAX_BROADCAST_ORDERS`` of them they are
+    broadcast and the hot events are checked map-side, so no task holds every
+    copy of a hot id.  Otherwise the plain shuffled anti-join runs.
+    """
+    key = "ga4_transaction_id"
+    hot = (
+        events.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_threshold)).select("_h")
+    )
+    hot_orders = orders.join(F.broadcast(hot), orders["shopify_order_id"] == hot["_h"], "left_semi")
+    if hot_orders.limit(MAX_BROADCAST_ORDERS + 1).count() > MAX_BROADCAST_ORDERS:
+        return events.alias("e").join(orders.alias("o"), cond, "left_anti")
+    tagged = events.join(F.broadcast(hot), events[key] == hot["_h"], "left")
+    hot_events = tagged.where(F.col("_h").isNotNull()).select(*events.columns)
+    cold_events = tagged.where(F.col("_h").isNull()).select(*events.columns)
+    hot_out = hot_events.alias("e").join(F.broadcast(hot_orders).alias("o"), cond, "left_anti")
+    cold_out = cold_events.alias("e").join(orders.alias("o"), cond, "left_anti")
+    return cold_out.unionByName(hot_out)
+
+
 def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
     """Full outer match of renamed event and order rows on the id (plus an optional band)."""
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")
@@ -146,7 +174,7 @@ def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_
         events_only = _events_without_orders(keyed_events, order_ids, hot_threshold)
         orders_only = keyed_orders.join(event_ids, keyed_orders["shopify_order_id"] == event_ids["_k"], "left_anti")
     else:
-        events_only = keyed_events.alias("e").join(o, cond, "left_anti")
+        events_only = _events_outside_band(keyed_events, keyed_orders, cond, hot_threshold)
         orders_only = keyed_orders.alias("o").join(e, cond, "left_anti")
     events_only = events_only.unionByName(events.where(F.col("ga4_transaction_id").isNull()))
     orders_only = orders_only.unionByName(orders.where(F.col("shopify_order_id").isNull()))
@@ -214,6 +242,7 @@ def reconcile_within(
     mode: str = "flag",
     event_carry: Sequence[str] = (),
     order_carry: Sequence[str] = (),
+    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
     """Reconcile with a ±``seconds`` tolerance on the event and order times.
 
@@ -230,7 +259,7 @@ def reconcile_within(
         raise ValueError("mode must be 'flag' or 'match'")
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
     orders = _side(ledger, _order_map(ledger), order_carry, "order_")
-    joined = tag_join_bucket(_outer_match(events, orders, within_seconds(seconds)))
+    joined = tag_join_bucket(_outer_match(events, orders, within_seconds(seconds), hot_id_rows))
     return joined.select(*_joined_columns(joined))
 
 

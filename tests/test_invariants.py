@@ -85,3 +85,13 @@ def test_orphans_on_the_hot_path(inputs):
     hot = detect.find_orphan_purchases(staged, orders, hot_id_rows=1)
     plain = detect.find_orphan_purchases(staged, orders)
     assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_band_match_on_the_hot_path(inputs):
+    from reckon.operators.reconcile import reconcile_within
+
+    staged, orders = inputs
+    ledger = ledger_from_orders(orders)
+    hot = reconcile_within(staged, ledger, 300, "match", hot_id_rows=1)
+    plain = reconcile_within(staged, ledger, 300, "match")
+    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
