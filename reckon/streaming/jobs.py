@@ -75,7 +75,7 @@ def purchase_stream(events: DataFrame, sink: str, checkpoint: str, **trigger) ->
 _STATE = StructType([StructField("ids", ArrayType(StringType())), StructField("first_ms", ArrayType(LongType()))])
 _TIE_BREAK = ("event_date", "event_timestamp", "event_name", "property_id", "user_id", "ip", "ad_storage", "analytics_storage")
 
-#: Default number of id buckets that carry dedup state.
+#: Fewest id buckets that carry dedup state (the default is 16 per shuffle partition).
 DEDUP_BUCKETS = 128
 
 
@@ -125,7 +125,7 @@ def _first_copies(delay_ms: int, columns: list[str]):
 
 
 def dedupe_stream(deliveries: DataFrame, delay: str = "10 minutes", delay_ms: int = 600_000,
-                  buckets: int = DEDUP_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Keep the first copy of each ``event_id`` on a live feed; NULL ids all pass.
 
     Within one micro-batch the earliest ``received_at`` wins, then the
@@ -136,6 +136,10 @@ def dedupe_stream(deliveries: DataFrame, delay: str = "10 minutes", delay_ms: in
     Nested columns cross into Python packed as one JSON text column, which the
     decision never reads, and are unpacked on the JVM side.
     """
+    if buckets is None:
+        # Enough buckets that each state group stays a small slice of a micro-batch.
+        partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(DEDUP_BUCKETS, 16 * partitions)
     cols = deliveries.columns
     nested = [f.name for f in deliveries.schema.fields if isinstance(f.dataType, (ArrayType, StructType))]
     flat = [c for c in cols if c not in nested]
