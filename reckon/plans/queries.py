@@ -72,67 +72,80 @@ def _seed(spark, folder) -> DataFrame:
 # -- batch reconciliation -------------------------------------------------------------
 
 def channel_reconciliation_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-channel revenue reported by purchase events against revenue of orders later reversed (writes staged and joined tables, publishes views)."""
     use_utc(spark)
     ws = Workspace(spark, "channel_reconciliation")
     return jobs.channel_reconciliation(spark, _t(folder, "tracker_events"), _t(folder, "shop_orders"), ws)
 
 
 def stage_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per purchase event: transaction id, integer revenue, event time, session fields, campaign tags."""
     use_utc(spark)
     return _staged(spark, folder)
 
 
 def extract_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Named parameter-bag keys as typed columns, with a count of requested keys that repeat within an event."""
     use_utc(spark)
     return staging.extract_params(_events(spark, folder), strict=False)
 
 
 def clean_purchase_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """The text purchase seed with ids trimmed and revenue and times parsed leniently."""
     use_utc(spark)
     return _seed(spark, folder)
 
 
 def parse_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Order creation text parsed under the whole-second ISO 8601 rule ending in Z."""
     use_utc(spark)
     return staging.parse_order_time(_orders(spark, folder)).select("order_id", "created_at", "created_at_utc")
 
 
 def event_time_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Event microseconds as UTC and as wall time of the property's time zone."""
     use_utc(spark)
     return staging.normalize_event_time(_events(spark, folder), tables.read_table(spark, folder, "web_properties"))
 
 
 def assign_event_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The deterministic purchase event id used to merge browser and server copies."""
     use_utc(spark)
     return staging.assign_event_id(_staged(spark, folder))
 
 
 def page_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Page URL, host, path and referrer host of every tracked event."""
     use_utc(spark)
     return staging.page_context(_events(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and purchases per shard and days of lateness."""
     use_utc(spark)
     return staging.late_event_report(_events(spark, folder))
 
 
 def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Full outer join of staged purchases to ledger orders with the side each row came from."""
     use_utc(spark)
     return reconcile(_staged_table(spark, folder, "reconcile_orders"), _ledger(_orders(spark, folder)))
 
 
 def classify_integrity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reconciled row labelled with its failure mode or as verified, with the revenue difference."""
     use_utc(spark)
     return _classified(spark, folder, "classify_integrity")
 
 
 def reconcile_within_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciliation with a flag for matched pairs whose times lie within ±300 seconds."""
     use_utc(spark)
     return reconcile_within(_staged_table(spark, folder, "reconcile_within_flag"), _ledger(_orders(spark, folder)), 300, "flag")
 
 
 def reconcile_within_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciliation with the ±300-second band inside the join."""
     use_utc(spark)
     return reconcile_within(_staged_table(spark, folder, "reconcile_within_match"), _ledger(_orders(spark, folder)), 300, "match")
 
@@ -140,41 +153,49 @@ def reconcile_within_match(spark: SparkSession, folder: str) -> DataFrame:
 # -- detectors ---------------------------------------------------------------------------
 
 def find_suppressed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that no purchase event tracked (FM-01)."""
     use_utc(spark)
     return detect.find_suppressed_orders(_staged(spark, folder), _orders(spark, folder))
 
 
 def find_phantom_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked purchases of orders later voided, refunded or cancelled (FM-03)."""
     use_utc(spark)
     return detect.find_phantom_purchases(_staged(spark, folder), _orders(spark, folder))
 
 
 def find_orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked purchases whose id has no order."""
     use_utc(spark)
     return detect.find_orphan_purchases(_staged(spark, folder), _orders(spark, folder))
 
 
 def find_duplicate_fires(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids whose purchase event fired more than once (FM-05 of the register)."""
     use_utc(spark)
     return detect.find_duplicate_fires(_staged(spark, folder))
 
 
 def find_cross_domain_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct-session purchases whose referrer names a paid-channel domain (FM-02)."""
     use_utc(spark)
     return detect.find_cross_domain_dropoff(_staged(spark, folder, extra_params=REFERRER))
 
 
 def find_stripped_utm(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases whose campaign source tag is missing or '(not set)' (FM-04)."""
     use_utc(spark)
     return detect.find_stripped_utm(_staged(spark, folder))
 
 
 def dedupe_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One staged purchase per transaction id, the earliest fire."""
     use_utc(spark)
     return detect.dedupe_purchases(_staged(spark, folder))
 
 
 def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One proxy hit per event id: the earliest copy, then the server copy."""
     use_utc(spark)
     return detect.dedupe_deliveries(tables.read_table(spark, folder, "deliveries"))
 
@@ -182,21 +203,25 @@ def dedupe_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 # -- reports and controls -------------------------------------------------------------------
 
 def integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciled rows per integrity status and their share."""
     use_utc(spark)
     return reports.integrity_summary(_classified(spark, folder, "integrity_summary"))
 
 
 def over_attribution_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Phantom revenue and over-attribution rate over all channels."""
     use_utc(spark)
     return reports.over_attribution_total(_classified(spark, folder, "over_attribution_total"))
 
 
 def divergence_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2% gate on purchase-event versus order-id counts."""
     use_utc(spark)
     return reports.divergence_gate(_staged(spark, folder), _orders(spark, folder))
 
 
 def divergence_gate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2% count gate per UTC day."""
     use_utc(spark)
     return reports.divergence_gate_daily(_staged(spark, folder), _ledger_with_id(_orders(spark, folder)))
 
@@ -206,16 +231,19 @@ def _ledger_with_id(orders: DataFrame) -> DataFrame:
 
 
 def record_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The conservation check of ledger orders against verified, reversed and lost rows."""
     use_utc(spark)
     return reports.record_balance(_orders(spark, folder), _classified(spark, folder, "record_balance"))
 
 
 def leak_rate_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity status shares per UTC day."""
     use_utc(spark)
     return reports.leak_rate_by_period(_classified(spark, folder, "leak_rate_by_period"))
 
 
 def leak_rate_cutover(spark: SparkSession, folder: str) -> DataFrame:
+    """Status shares before and after each property's move to server-side collection."""
     use_utc(spark)
     staged = _staged_table(spark, folder, "leak_rate_cutover", keep=("property_id",))
     orders = _orders(spark, folder)
@@ -227,6 +255,7 @@ def leak_rate_cutover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report per event date."""
     use_utc(spark)
     staged = _staged_table(spark, folder, "channel_health_daily")
     classified = classify_integrity(reconcile(staged, _ledger(_orders(spark, folder)), event_carry=("event_date",)))
@@ -234,12 +263,14 @@ def channel_health_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_health_deduped(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report after keeping one purchase per transaction id."""
     use_utc(spark)
     deduped = detect.dedupe_purchases(_staged_table(spark, folder, "channel_health_deduped"))
     return reports.channel_attribution_health(classify_integrity(reconcile(deduped, _ledger(_orders(spark, folder)))))
 
 
 def channel_health_within_tolerance(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report with the ±300-second band inside the join."""
     use_utc(spark)
     joined = reconcile_within(_staged_table(spark, folder, "channel_health_within_tolerance"), _ledger(_orders(spark, folder)), 300, "match")
     return reports.channel_attribution_health(classify_integrity(joined))
@@ -252,12 +283,14 @@ def _updated_orders(spark, folder, as_of=None, keep_original=False) -> DataFrame
 
 
 def channel_health_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report against the ledger after later refunds and voids."""
     use_utc(spark)
     ledger = _ledger(_updated_orders(spark, folder))
     return reports.channel_attribution_health(classify_integrity(reconcile(_staged_table(spark, folder, "channel_health_restated"), ledger)))
 
 
 def channel_health_by_property(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report per web property."""
     use_utc(spark)
     staged = _staged_table(spark, folder, "channel_health_by_property", keep=("property_id",))
     classified = classify_integrity(reconcile(staged, _ledger(_orders(spark, folder)), event_carry=("property_id",)))
@@ -265,21 +298,25 @@ def channel_health_by_property(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_mismatch_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Verified pairs whose tracked revenue differs from the order total."""
     use_utc(spark)
     return reports.revenue_mismatch_pairs(_classified(spark, folder, "revenue_mismatch_pairs"))
 
 
 def match_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of order creation delay after the purchase event."""
     use_utc(spark)
     return reports.match_latency_quantiles(reconcile(_staged_table(spark, folder, "match_latency_quantiles"), _ledger(_orders(spark, folder))))
 
 
 def dropoff_by_referrer_host(spark: SparkSession, folder: str) -> DataFrame:
+    """FM-02 drop-offs and their revenue per referrer host and day."""
     use_utc(spark)
     return reports.dropoff_by_referrer_host(detect.find_cross_domain_dropoff(_staged(spark, folder, extra_params=REFERRER)))
 
 
 def late_reversal_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases verified against the exported ledger whose order a later update reversed."""
     use_utc(spark)
     updated = _updated_orders(spark, folder, keep_original=True)
     ledger = staging.parse_order_time(updated).select(
@@ -290,12 +327,14 @@ def late_reversal_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_fire_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra purchase fires per channel and the revenue they double-count."""
     use_utc(spark)
     staged = _staged_table(spark, folder, "duplicate_fire_revenue")
     return reports.duplicate_fire_revenue(staged, detect.dedupe_purchases(staged))
 
 
 def untracked_revenue_by_property(spark: SparkSession, folder: str) -> DataFrame:
+    """Untracked orders and their value per property, day and currency."""
     use_utc(spark)
     orders = staging.parse_order_time(_orders(spark, folder))
     cols = ("order_id", "property_id", "currency", "total_price", "created_at_utc")
@@ -304,12 +343,14 @@ def untracked_revenue_by_property(spark: SparkSession, folder: str) -> DataFrame
 
 
 def fmea_detection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The five failure-mode detectors, their written findings, and modes ranked by risk priority."""
     use_utc(spark)
     ws = Workspace(spark, "fmea_detection")
     return jobs.fmea_detection(spark, _t(folder, "tracker_events"), _t(folder, "shop_orders"), _t(folder, "failure_modes"), ws)
 
 
 def gated_kpi_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the channel report only when the count gate passes; otherwise record an alert."""
     use_utc(spark)
     ws = Workspace(spark, "gated_kpi_publication")
     return jobs.gated_publication(spark, _t(folder, "tracker_events"), _t(folder, "shop_orders"), ws)
@@ -330,16 +371,19 @@ def incremental_shard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ledger rows split into valid rows and quarantined rows with the first rule they break."""
     use_utc(spark)
     return jobs.order_ingest(spark, _t(folder, "shop_orders"), Workspace(spark, "order_ingest"))
 
 
 def ledger_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with each order's latest status change applied, written as a new table."""
     use_utc(spark)
     return jobs.ledger_upsert(spark, _t(folder, "shop_orders"), _t(folder, "order_updates"), Workspace(spark, "ledger_upsert"))
 
 
 def ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's status and price as known at the end of the reporting month."""
     use_utc(spark)
     return _updated_orders(spark, folder, as_of=F.to_timestamp(F.lit(LEDGER_AS_OF + "Z"), "yyyy-MM-dd HH:mm:ssX"))
 
@@ -351,45 +395,53 @@ def _seed_keyed(spark, folder):
 
 
 def impute_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible order prices for purchases without positive revenue."""
     use_utc(spark)
     df, key = _seed_keyed(spark, folder)
     return faults.impute_revenue(df, key).select("transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc", "total_price")
 
 
 def inject_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly one in twenty seed purchases marked voided or refunded, reproducibly."""
     use_utc(spark)
     df, key = _seed_keyed(spark, folder)
     return faults.inject_reversals(df, key).select("transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc", "financial_status")
 
 
 def jitter_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Order times as purchase times plus a reproducible 0-299 second delay."""
     use_utc(spark)
     df, key = _seed_keyed(spark, folder)
     return faults.jitter_timestamps(df, key).select("transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc", "created_at_utc")
 
 
 def derive_matched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One matched ledger order per cleaned seed purchase."""
     use_utc(spark)
     return faults.derive_matched_orders(_seed(spark, folder))
 
 
 def inject_untracked_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Untracked paid orders making up 15% of the derived ledger."""
     use_utc(spark)
     return faults.inject_untracked_orders(spark, faults.derive_matched_orders(_seed(spark, folder)))
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The derived ledger in a reproducible random order, with positions."""
     use_utc(spark)
     ledger = checkpointed(faults.build_ledger(spark, _seed(spark, folder), with_key=True), "ledger")
     return faults.shuffle_rows(ledger, key_cols=[faults.ROW_KEY])
 
 
 def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and fault rates of the ledger derived from the seed."""
     use_utc(spark)
     return faults.ledger_summary(faults.build_ledger(spark, _seed(spark, folder)))
 
 
 def fault_recovery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Detectors scored against a ledger with known injected faults."""
     use_utc(spark)
     return jobs.fault_recovery(spark, _t(folder, "tracker_events"))
 
@@ -412,16 +464,19 @@ def route_by_consent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consent_routing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed hits and anonymised hits per property, day and destination."""
     use_utc(spark)
     return routing.consent_routing_summary(routing.route_by_consent(_deduped_deliveries(spark, folder)))
 
 
 def browser_block_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of purchases that reached the proxy only through the server copy."""
     use_utc(spark)
     return routing.browser_block_rate(tables.read_table(spark, folder, "deliveries"))
 
 
 def shape_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits with allow-listed parameters and user properties and the IP redacted."""
     use_utc(spark)
     return routing.shape_payload(
         tables.read_table(spark, folder, "deliveries"), SHAPE_PARAMS, SHAPE_USER_PROPERTIES, redact_ip=True
@@ -471,10 +526,12 @@ def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:
 # -- data-quality monitors --------------------------------------------------------------------
 
 def order_update_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders changed twice at the same instant with different statuses."""
     use_utc(spark)
     return ledger_ops.update_conflicts(tables.read_table(spark, folder, "order_updates"))
 
 
 def repeated_param_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per shard whose parameter bag repeats a key."""
     use_utc(spark)
     return staging.repeated_param_keys(_events(spark, folder))
