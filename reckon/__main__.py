@@ -28,7 +28,9 @@ def main(argv=None) -> int:
     from reckon.plans.catalog import BATCH_QUERIES
 
     if args.command == "list":
-        print("\n".join(sorted(BATCH_QUERIES)))
+        for name in sorted(BATCH_QUERIES):
+            doc = (BATCH_QUERIES[name].__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if args.query not in BATCH_QUERIES:
         print(f"unknown query {args.query!r}; try 'python -m reckon list'", file=sys.stderr)

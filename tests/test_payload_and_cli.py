@@ -48,5 +48,5 @@ def test_command_line_lists_queries(capsys):
     from reckon.__main__ import main
 
     assert main(["list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
     assert "channel_reconciliation_batch" in names and "stage_purchases" in names
