@@ -126,56 +126,60 @@ def rows_without_ids(rows: DataFrame, key: str, ids: DataFrame, id_col: str = "_
     return cold_rows.unionByName(hot_rows)
 
 
-def _events_without_orders(events: DataFrame, order_ids: DataFrame, hot_threshold: int) -> DataFrame:
-    return rows_without_ids(events, "ga4_transaction_id", order_ids, "_k", hot_threshold)
-
-
 #: Largest set of orders of hot ids that is broadcast for the band anti-join.
 MAX_BROADCAST_ORDERS = 1_000_000
 
 
-def _events_outside_band(events: DataFrame, orders: DataFrame, cond: Column, hot_threshold: int) -> DataFrame:
-    """Event rows with no order of the same id inside the band.
-
-    Orders of hot ids (ids staged more than ``hot_threshold`` times) are
-    counted; when there are at most ``MAX_BROADCAST_ORDERS`` of them they are
-    broadcast and the hot events are checked map-side, so no task holds every
-    copy of a hot id.  Otherwise the plain shuffled anti-join runs.
-    """
-    key = "ga4_transaction_id"
-    hot = (
-        events.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_threshold)).select("_h")
-    )
-    hot_orders = orders.join(F.broadcast(hot), orders["shopify_order_id"] == hot["_h"], "left_semi")
-    if hot_orders.limit(MAX_BROADCAST_ORDERS + 1).count() > MAX_BROADCAST_ORDERS:
-        return events.alias("e").join(orders.alias("o"), cond, "left_anti")
-    tagged = events.join(F.broadcast(hot), events[key] == hot["_h"], "left")
-    hot_events = tagged.where(F.col("_h").isNotNull()).select(*events.columns)
-    cold_events = tagged.where(F.col("_h").isNull()).select(*events.columns)
-    hot_out = hot_events.alias("e").join(F.broadcast(hot_orders).alias("o"), cond, "left_anti")
-    cold_out = cold_events.alias("e").join(orders.alias("o"), cond, "left_anti")
-    return cold_out.unionByName(hot_out)
-
-
 def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
-    """Full outer match of renamed event and order rows on the id (plus an optional band)."""
+    """Full outer match of renamed event and order rows on the id (plus an optional band).
+
+    Ids staged more than ``hot_threshold`` times are hot.  When their orders
+    number at most ``MAX_BROADCAST_ORDERS`` (counted first), hot events are
+    paired and checked against those orders by broadcast, so they are never
+    shuffled, and only the cold events are shuffled once, for both the pairs
+    and the unmatched-event anti-join.  Otherwise the pairs rely on AQE skew
+    splitting.
+    """
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")
     cond = key if band is None else key & band
-    e, o = events.alias("e"), orders.alias("o")
-    pairs = e.join(o, cond, "inner").select("e.*", "o.*")
     # Rows with a NULL id never match; they bypass the joins instead of all
     # hashing into one shuffle partition.
     keyed_events = events.where(F.col("ga4_transaction_id").isNotNull())
     keyed_orders = orders.where(F.col("shopify_order_id").isNotNull())
+    hot = (
+        keyed_events.groupBy(F.col("ga4_transaction_id").alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_threshold)).select("_h")
+    )
+    hot_orders = keyed_orders.join(F.broadcast(hot), keyed_orders["shopify_order_id"] == hot["_h"], "left_semi")
+    order_ids = keyed_orders.select(F.col("shopify_order_id").alias("_k")).distinct()
+    if hot_orders.limit(MAX_BROADCAST_ORDERS + 1).count() <= MAX_BROADCAST_ORDERS:
+        tagged = keyed_events.join(F.broadcast(hot), keyed_events["ga4_transaction_id"] == hot["_h"], "left")
+        hot_events = tagged.where(F.col("_h").isNotNull()).select(*events.columns)
+        cold_events = tagged.where(F.col("_h").isNull()).select(*events.columns)
+        small = F.broadcast(hot_orders)
+        pairs = cold_events.alias("e").join(keyed_orders.alias("o"), cond, "inner").select("e.*", "o.*").unionByName(
+            hot_events.alias("e").join(small.alias("o"), cond, "inner").select("e.*", "o.*")
+        )
+        if band is None:
+            hot_ids = small.select(F.col("shopify_order_id").alias("_k")).distinct()
+            events_only = cold_events.join(order_ids, cold_events["ga4_transaction_id"] == order_ids["_k"], "left_anti").unionByName(
+                hot_events.join(F.broadcast(hot_ids), hot_events["ga4_transaction_id"] == hot_ids["_k"], "left_anti")
+            )
+        else:
+            events_only = cold_events.alias("e").join(keyed_orders.alias("o"), cond, "left_anti").unionByName(
+                hot_events.alias("e").join(small.alias("o"), cond, "left_anti")
+            )
+    else:
+        pairs = keyed_events.alias("e").join(keyed_orders.alias("o"), cond, "inner").select("e.*", "o.*")
+        if band is None:
+            events_only = rows_without_ids(keyed_events, "ga4_transaction_id", order_ids, "_k", hot_threshold)
+        else:
+            events_only = keyed_events.alias("e").join(keyed_orders.alias("o"), cond, "left_anti")
     if band is None:
-        order_ids = keyed_orders.select(F.col("shopify_order_id").alias("_k")).distinct()
         event_ids = keyed_events.select(F.col("ga4_transaction_id").alias("_k")).distinct()
-        events_only = _events_without_orders(keyed_events, order_ids, hot_threshold)
         orders_only = keyed_orders.join(event_ids, keyed_orders["shopify_order_id"] == event_ids["_k"], "left_anti")
     else:
-        events_only = _events_outside_band(keyed_events, keyed_orders, cond, hot_threshold)
-        orders_only = keyed_orders.alias("o").join(e, cond, "left_anti")
+        orders_only = keyed_orders.alias("o").join(keyed_events.alias("e"), cond, "left_anti")
     events_only = events_only.unionByName(events.where(F.col("ga4_transaction_id").isNull()))
     orders_only = orders_only.unionByName(orders.where(F.col("shopify_order_id").isNull()))
     events_only = events_only.select(*[F.col(c) for c in events.columns], *_nulls(orders))
