@@ -85,3 +85,34 @@ def test_ingest_splits_every_row(spark, odd_dir):
     good = spark.read.parquet(ws.path("ledger")).count()
     bad = spark.read.parquet(ws.path("quarantine")).count()
     assert good + bad == out.count() == spark.read.parquet(table_path(odd_dir, "shop_orders")).count()
+
+
+def test_csv_round_trips_keep_microseconds_and_padding(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from reckon.sources.tables import read_ledger, read_seed_csv, write_ledger_csv, write_seed_csv
+
+    # Made-up ledger rows with sub-second times and a NULL time.
+    ledger = spark.createDataFrame(
+        [
+            ("A1", Decimal("12.50"), "paid", dt.datetime(2025, 3, 1, 10, 0, 0, 123456), True),
+            ("GHOST_0000", Decimal("15.00"), "paid", None, False),
+        ],
+        schemas.LEDGER,
+    )
+    path = str(tmp_path / "ledger_csv")
+    write_ledger_csv(ledger, path)
+    assert _bag(read_ledger(spark, path, fmt="csv")) == _bag(ledger)
+
+    # Made-up seed rows: padded and multi-line ids, blank and missing values, padded header names.
+    seed = spark.createDataFrame(
+        [("\tT1 ", " 75 ", "20250301", "2025-03-01 10:00:00.5+00:00"), ("T2\n", "", "20250301", None), (" ", None, "20250301", "junk")],
+        "` transaction_id ` string, ` ga4_revenue` string, `event_date ` string, event_timestamp_utc string",
+    )
+    seed_path = str(tmp_path / "seed_csv")
+    write_seed_csv(seed, seed_path)
+    back = read_seed_csv(spark, seed_path)
+    assert back.columns == ["transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc"]
+    got = {r.transaction_id for r in back.collect()}
+    assert {"\tT1 ", "T2\n", " "} <= got
