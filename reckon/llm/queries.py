@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reckon.llm import exact, mixing, quality
+from reckon.llm import exact, language, mixing, quality, toxicity
 from reckon.session import Workspace
 
 
@@ -33,3 +34,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of sources at set weights takes."""
     mixed = mixing.mix(documents(spark, folder), Workspace(spark, "source_mix"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def _remainder(parts: int):
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = _remainder(4) == 2
+    model = language.fit(docs, ~held_out)
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = _remainder(5) == 0
+    model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
