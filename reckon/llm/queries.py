@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import exact, language, mixing, quality, toxicity
+from reckon.llm import exact, language, mixing, near, quality, toxicity
 from reckon.session import Workspace
 
 
@@ -56,3 +56,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
     scored = toxicity.score_texts(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies over shingles of four words: the group and verdict of every document."""
+    return near.group_near_copies(documents(spark, folder), Workspace(spark, "near_copies"), length=4)
