@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import exact, language, mixing, near, quality, toxicity
+from reckon.llm import bpe, exact, language, mixing, near, quality, toxicity
 from reckon.session import Workspace
 
 
@@ -61,3 +63,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies over shingles of four words: the group and verdict of every document."""
     return near.group_near_copies(documents(spark, folder), Workspace(spark, "near_copies"), length=4)
+
+
+def byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document and what they decode to, as digests.
+
+    ``tokenizers`` is the folder of the vocabulary files; by default the one
+    that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = bpe.read_vocabulary(path)
+    encoded = bpe.encode(documents(spark, folder).select("doc_id", "text"), vocabulary).drop("text")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
