@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.pieces import PATTERN, encode_pieces, gather, split_pieces
+from reckon.llm.pieces import PATTERN, encode_pieces, gather_rows, split_pieces
 from reckon.llm.texts import whole_text
 
 
@@ -137,12 +137,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("binary")
     def to_bytes(rows: pa.Array) -> pa.Array:
         known = shared.value
-        return pa.array(
-            [
-                gather(known.bytes, known.starts, known.lengths, np.frombuffer(row.as_py() or b"", "<u4")).tobytes()
-                for row in rows
-            ],
-            pa.binary(),
-        )
+        rows = [np.frombuffer(row.as_buffer() or b"", "<u4") for row in rows]
+        return gather_rows(known.bytes, known.starts, known.lengths, rows)
 
     return encoded.withColumn("decoded", to_bytes("ids"))

@@ -40,11 +40,18 @@ def encode_pieces(rows: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray,
     """
     coded = rows.flatten().dictionary_encode()
     ids, lengths = encode(coded.dictionary)
-    ids = ids.astype("<u4")
     starts = np.cumsum(lengths) - lengths
     which = coded.indices.to_numpy(zero_copy_only=False)
     ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    return pa.array(
-        [gather(ids, starts, lengths, which[start:end]).tobytes() for start, end in zip(np.append(0, ends), ends)],
-        pa.binary(),
-    )
+    return gather_rows(ids.astype("<u4"), starts, lengths, [which[a:b] for a, b in zip(np.append(0, ends), ends)])
+
+
+def gather_rows(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: list[np.ndarray]) -> pa.Array:
+    """``gather`` for each row, as a binary array that is filled in place."""
+    ends = np.cumsum([0, *(int(lengths[row].sum()) for row in rows)])
+    joined = np.empty(ends[-1], values.dtype)
+    for row, start, end in zip(rows, ends, ends[1:]):
+        joined[start:end] = gather(values, starts, lengths, row)
+    offsets = (ends * values.itemsize).astype(np.int64)
+    binary = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return binary.cast(pa.binary())

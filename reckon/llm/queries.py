@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import bpe, exact, language, mixing, near, quality, toxicity
+from reckon.llm import bpe, exact, language, mixing, near, quality, records, toxicity
 from reckon.session import Workspace
 
 
@@ -80,3 +80,17 @@ def byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None)
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of every document to record files and report what the files hold.
+
+    ``tokenizers`` is the folder of the vocabulary files; by default the one
+    that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    index = records.write_records(documents(spark, folder), Workspace(spark, "token_files"), definition, end_id=2)
+    return records.read_records(index).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
