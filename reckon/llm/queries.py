@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import bpe, exact, language, mixing, near, quality, records, toxicity
+from reckon.llm import bpe, exact, language, mixing, near, passages, quality, records, toxicity
 from reckon.session import Workspace
 
 
@@ -94,3 +94,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return records.read_records(index).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier document, and a digest of the rest."""
+    cut = passages.remove_passages(documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

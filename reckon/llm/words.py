@@ -49,7 +49,7 @@ def word_hashes(data: bytes) -> np.ndarray:
             continue
         ends = np.append(starts[1:], len(letters))
         place = np.arange(starts[0], len(letters)) - np.repeat(starts, ends - starts)
-        terms = _LETTER[letters[starts[0] :]] * _POWER[place % _SPAN]
+        terms = _LETTER[letters[starts[0] :]] * _POWER[place & (_SPAN - 1)]
         found.append(np.add.reduceat(terms, starts - starts[0]))
     return scrambled(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
