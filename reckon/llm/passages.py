@@ -26,7 +26,6 @@ from reckon.llm.words import scrambled, window_hashes, word_hashes
 
 WINDOW = 13
 SEED = 4
-OWNERS = 256
 
 
 def least_in_window(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,74 +57,77 @@ def _not_first(anchors, distances, prints, docs):
     return repeated
 
 
-def _marks(docs: np.ndarray, starts: np.ndarray):
-    """(doc_id, window starts as bytes), one row for each document."""
-    order = np.argsort(docs, kind="stable")
-    docs, starts = docs[order], starts[order].astype("<u4")
-    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-    return docs[cuts], [part.tobytes() for part in np.split(starts, cuts[1:])] if len(docs) else []
+def _dealt(keys: np.ndarray, chosen: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """One row for each key: the chosen values with that key, packed; columns not given are null."""
+    chosen = chosen[np.argsort(keys[chosen], kind="stable")]
+    found, cuts = np.unique(keys[chosen], return_index=True)
+    rows = np.split(chosen, cuts[1:]) if len(found) else []
+    packed = [
+        pa.array([columns[name][row].tobytes() for row in rows], pa.binary()) if name in columns else pa.nulls(len(rows), pa.binary())
+        for name in names
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], names=["owner", *names])
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
     """(doc_id, starts): windows whose words also start in a document with a smaller doc_id.
 
-    ``starts`` holds word positions as little-endian unsigned 32-bit integers;
-    a document may have several rows.
+    ``starts`` holds word positions as little-endian unsigned 32-bit integers.
+    Windows travel packed, one row for each owner of anchors, and so do the
+    verdicts on their way to the owner of the document.
     """
-    parts = {"anchors": np.uint64, "distances": np.uint8, "prints": np.uint32, "docs": np.int64, "places": np.uint32}
-    columns = ", ".join(f"{name} binary" for name in parts)
+    kinds = {"anchors": np.uint64, "distances": np.uint8, "prints": np.uint32, "docs": np.int64, "places": np.uint32}
+    windows, verdicts = list(kinds), ["docs", "places"]
+    owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def judged(whole):
+        return _not_first(whole["anchors"], whole["distances"], whole["prints"], whole["docs"])
 
     def read(batches):
         for batch in batches:
-            found = {name: [] for name in parts}
+            found = {name: [] for name in windows}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                if (windows := _anchored(text.as_py(), window, seed)) is None:
+                if (own := _anchored(text.as_py(), window, seed)) is None:
                     continue
-                count = len(windows[0])
-                for name, values in zip(parts, (*windows, np.full(count, doc_id), np.arange(count))):
-                    found[name].append(values.astype(parts[name]))
-            if not found["docs"]:
-                continue
-            whole = {name: np.concatenate(values) for name, values in found.items()}
-            repeated = _not_first(whole["anchors"], whole["distances"], whole["prints"], whole["docs"])
-            ids, starts = _marks(whole["docs"][repeated], whole["places"][repeated])
-            settled = pa.table({
-                "owner": pa.array(ids % OWNERS, pa.int32()), "doc_id": pa.array(ids), "starts": pa.array(starts, pa.binary()),
-                **{name: pa.nulls(len(ids), pa.binary()) for name in parts},
-            })
-            yield from settled.to_batches()
-            owners = (whole["anchors"] % np.uint64(OWNERS)).astype(np.int32)
-            sent = np.flatnonzero(~repeated)
-            sent = sent[np.argsort(owners[sent], kind="stable")]
-            cuts = np.searchsorted(owners[sent], np.arange(OWNERS + 1))
-            rows = [(owner, sent[a:b]) for owner, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([owner for owner, _ in rows], pa.int32()),
-                    pa.nulls(len(rows), pa.int64()),
-                    pa.nulls(len(rows), pa.binary()),
-                    *(pa.array([values[row].tobytes() for _, row in rows], pa.binary()) for values in whole.values()),
-                ],
-                names=["owner", "doc_id", "starts", *parts],
-            )
+                count = len(own[0])
+                for name, values in zip(windows, (*own, np.full(count, doc_id), np.arange(count))):
+                    found[name].append(values.astype(kinds[name]))
+            if found["docs"]:
+                whole = {name: np.concatenate(values) for name, values in found.items()}
+                repeated = judged(whole)
+                yield _dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
+                yield _dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
+
+    def received(batches, names):
+        parts = {name: [] for name in names}
+        for batch in batches:
+            for name in names:
+                parts[name].extend(np.frombuffer(row.as_buffer(), kinds[name]) for row in batch[name])
+        return {name: np.concatenate(values) if values else np.zeros(0, kinds[name]) for name, values in parts.items()}
 
     def settle(batches):
-        received = {name: [] for name in parts}
+        open_rows = []
         for batch in batches:
-            done = batch.filter(pc.is_valid(batch["starts"]))
-            yield done.select(["doc_id", "starts"])
-            for row in batch.filter(pc.is_null(batch["starts"])).select(list(parts)).to_pylist():
-                for name, kind in parts.items():
-                    received[name].append(np.frombuffer(row[name], kind))
-        if received["docs"]:
-            whole = {name: np.concatenate(received.pop(name)) for name in parts}
-            repeated = _not_first(whole["anchors"], whole["distances"], whole["prints"], whole["docs"])
-            ids, starts = _marks(whole["docs"][repeated], whole["places"][repeated])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts, pa.binary())], names=["doc_id", "starts"])
+            yield batch.filter(pc.is_null(batch["anchors"])).select(["owner", *verdicts])
+            open_rows.append(batch.filter(pc.is_valid(batch["anchors"])))
+        whole = received(open_rows, windows)
+        if len(whole["docs"]):
+            yield _dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
+
+    def collect(batches):
+        whole = received(batches, verdicts)
+        order = np.argsort(whole["docs"], kind="stable")
+        ids, cuts = np.unique(whole["docs"][order], return_index=True)
+        starts = np.split(whole["places"][order], cuts[1:]) if len(ids) else []
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array([row.tobytes() for row in starts], pa.binary())], names=["doc_id", "starts"]
+        )
 
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    sent = texts.mapInArrow(read, f"owner int, doc_id long, starts binary, {columns}")
-    return sent.repartition("owner").mapInArrow(settle, "doc_id long, starts binary")
+    schema = "owner int, " + ", ".join(f"{name} binary" for name in windows)
+    sent = texts.mapInArrow(read, schema).repartition("owner")
+    settled = sent.mapInArrow(settle, "owner int, docs binary, places binary").repartition("owner")
+    return settled.mapInArrow(collect, "doc_id long, starts binary")
 
 
 def remove_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
@@ -146,7 +148,7 @@ def remove_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
             words = text.as_py().encode("utf-8", "surrogatepass").split()
             left = words
             if starts.is_valid:
-                at = np.frombuffer(b"".join(starts.as_py()), "<u4")
+                at = np.frombuffer(starts.as_buffer(), "<u4")
                 change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                 left = [word for word, covered in zip(words, np.cumsum(change).tolist()) if not covered]
             n_words.append(len(words))
@@ -154,6 +156,6 @@ def remove_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
             kept.append(b" ".join(left).decode("utf-8", "surrogatepass"))
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
 
-    marks = repeated_windows(docs, window, seed).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("starts").alias("starts"))
+    marks = repeated_windows(docs, window, seed).select(F.col("doc_id").alias("of"), "starts")
     found = docs.select("doc_id", whole_text().alias("text")).join(marks, F.col("doc_id") == F.col("of"), "left")
     return found.select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
