@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reckon.llm.packed import dealt, received
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled, window_hashes, word_hashes
 
@@ -57,18 +58,6 @@ def _not_first(anchors, distances, prints, docs):
     return repeated
 
 
-def _dealt(keys: np.ndarray, chosen: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row for each key: the chosen values with that key, packed; columns not given are null."""
-    chosen = chosen[np.argsort(keys[chosen], kind="stable")]
-    found, cuts = np.unique(keys[chosen], return_index=True)
-    rows = np.split(chosen, cuts[1:]) if len(found) else []
-    packed = [
-        pa.array([columns[name][row].tobytes() for row in rows], pa.binary()) if name in columns else pa.nulls(len(rows), pa.binary())
-        for name in names
-    ]
-    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], names=["owner", *names])
-
-
 def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
     """(doc_id, starts): windows whose words also start in a document with a smaller doc_id.
 
@@ -95,27 +84,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
             if found["docs"]:
                 whole = {name: np.concatenate(values) for name, values in found.items()}
                 repeated = judged(whole)
-                yield _dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
-                yield _dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
-
-    def received(batches, names):
-        parts = {name: [] for name in names}
-        for batch in batches:
-            for name in names:
-                parts[name].extend(np.frombuffer(row.as_buffer(), kinds[name]) for row in batch[name])
-        return {name: np.concatenate(values) if values else np.zeros(0, kinds[name]) for name, values in parts.items()}
+                yield dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
+                yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
 
     def settle(batches):
         open_rows = []
         for batch in batches:
             yield batch.filter(pc.is_null(batch["anchors"])).select(["owner", *verdicts])
             open_rows.append(batch.filter(pc.is_valid(batch["anchors"])))
-        whole = received(open_rows, windows)
+        whole = received(open_rows, kinds)
         if len(whole["docs"]):
-            yield _dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
+            yield dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
 
     def collect(batches):
-        whole = received(batches, verdicts)
+        whole = received(batches, {name: kinds[name] for name in verdicts})
         order = np.argsort(whole["docs"], kind="stable")
         ids, cuts = np.unique(whole["docs"][order], return_index=True)
         starts = np.split(whole["places"][order], cuts[1:]) if len(ids) else []

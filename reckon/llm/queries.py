@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import bpe, exact, language, mixing, near, passages, quality, records, toxicity
+from reckon.llm import bpe, exact, language, mixing, near, passages, quality, records, strings, toxicity
 from reckon.session import Workspace
 
 
@@ -100,3 +100,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier document, and a digest of the rest."""
     cut = passages.remove_passages(documents(spark, folder))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in strings that occur earlier, and a digest of the rest."""
+    cut = strings.remove_strings(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
