@@ -2,7 +2,8 @@
 
 A row holds an owner and, for each column, the raw values of many items.  An
 exchange by owner then moves few, large rows, and the owner's task works on
-whole arrays.
+whole arrays.  Columns that mostly ascend are stored as differences, which
+compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -10,6 +11,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+ASCENDING = {"docs", "places", "begins", "ends"}
+#: A task sends on what it has gathered when it reaches this many items.
+ITEMS = 2_000_000
+
+
+def _pack(name: str, values: np.ndarray) -> bytes:
+    return np.diff(values, prepend=values.dtype.type(0)).tobytes() if name in ASCENDING else values.tobytes()
+
+
+def _unpack(name: str, kind: type, data: pa.Scalar) -> np.ndarray:
+    values = np.frombuffer(data.as_buffer(), kind)
+    return np.cumsum(values, dtype=kind) if name in ASCENDING else values
+
 
 def dealt(owners: np.ndarray, chosen: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
     """One row for each owner of the chosen items; columns that are not given are null."""
@@ -17,7 +31,7 @@ def dealt(owners: np.ndarray, chosen: np.ndarray, columns: dict[str, np.ndarray]
     found, cuts = np.unique(owners[chosen], return_index=True)
     rows = np.split(chosen, cuts[1:]) if len(found) else []
     packed = [
-        pa.array([columns[name][row].tobytes() for row in rows], pa.binary()) if name in columns else pa.nulls(len(rows), pa.binary())
+        pa.array([_pack(name, columns[name][row]) for row in rows], pa.binary()) if name in columns else pa.nulls(len(rows), pa.binary())
         for name in names
     ]
     return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], names=["owner", *names])
@@ -28,5 +42,5 @@ def received(batches, kinds: dict[str, type]) -> dict[str, np.ndarray]:
     parts = {name: [] for name in kinds}
     for batch in batches:
         for name in kinds:
-            parts[name].extend(np.frombuffer(row.as_buffer(), kinds[name]) for row in batch[name])
+            parts[name].extend(_unpack(name, kinds[name], row) for row in batch[name])
     return {name: np.concatenate(values) if values else np.zeros(0, kinds[name]) for name, values in parts.items()}

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.packed import dealt, received
+from reckon.llm.packed import ITEMS, dealt, received
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled, window_hashes, word_hashes
 
@@ -72,20 +72,28 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
     def judged(whole):
         return _not_first(whole["anchors"], whole["distances"], whole["prints"], whole["docs"])
 
+    def sent_on(found):
+        whole = {name: np.concatenate(found[name]) for name in windows}
+        found.update({name: [] for name in windows})
+        repeated = judged(whole)
+        yield dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
+        yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
+
     def read(batches):
+        found, gathered = {name: [] for name in windows}, 0
         for batch in batches:
-            found = {name: [] for name in windows}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if (own := _anchored(text.as_py(), window, seed)) is None:
                     continue
                 count = len(own[0])
                 for name, values in zip(windows, (*own, np.full(count, doc_id), np.arange(count))):
                     found[name].append(values.astype(kinds[name]))
-            if found["docs"]:
-                whole = {name: np.concatenate(values) for name, values in found.items()}
-                repeated = judged(whole)
-                yield dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
-                yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
+                gathered += count
+                if gathered >= ITEMS:
+                    yield from sent_on(found)
+                    gathered = 0
+        if gathered:
+            yield from sent_on(found)
 
     def settle(batches):
         open_rows = []

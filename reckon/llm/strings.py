@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.packed import dealt, received
+from reckon.llm.packed import ITEMS, dealt, received
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled
 
@@ -185,9 +185,16 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         packed = {"docs": docs[begins], "begins": places[begins], "ends": places[last] + np.uint64(1)}
         return dealt(packed["docs"] % owners, np.arange(len(begins)), packed, columns)
 
+    def sent_on(found):
+        whole = {name: np.concatenate(found[name]) for name in kinds}
+        found.update({name: [] for name in kinds})
+        repeated = later(whole)
+        yield joined(whole, repeated, names)
+        yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, names)
+
     def read(batches):
+        found, gathered = {name: [] for name in kinds}, 0
         for batch in batches:
-            found = {name: [] for name in kinds}
             sizes, data = batch["size"].to_pylist(), batch["data"]
             for doc_id, size, packed, anchors in zip(batch["doc_id"].to_pylist(), sizes, data, batch["anchors"]):
                 wanted = np.frombuffer(anchors.as_buffer(), np.uint64)
@@ -198,11 +205,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
                     found["prints"].append(run_hashes(piece, length)[at].astype(np.uint32))
                     found["places"].append((np.flatnonzero(at) + start).astype(np.uint64))
                     found["docs"].append(np.full(int(at.sum()), doc_id, np.int64))
-            if sum(map(len, found["docs"])):
-                whole = {name: np.concatenate(found.pop(name)) for name in kinds}
-                repeated = later(whole)
-                yield joined(whole, repeated, names)
-                yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, names)
+                    gathered += len(found["docs"][-1])
+                    if gathered >= ITEMS:
+                        yield from sent_on(found)
+                        gathered = 0
+        if gathered:
+            yield from sent_on(found)
 
     def settle(batches):
         open_rows = []
