@@ -44,3 +44,20 @@ def received(batches, kinds: dict[str, type]) -> dict[str, np.ndarray]:
         for name in kinds:
             parts[name].extend(_unpack(name, kinds[name], row) for row in batch[name])
     return {name: np.concatenate(values) if values else np.zeros(0, kinds[name]) for name, values in parts.items()}
+
+
+def owned(batches):
+    """The rows of one owner at a time, from batches sorted by owner."""
+    owner, rows = None, []
+    for batch in batches:
+        owners = batch["owner"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(owners)) + 1).tolist(), len(owners)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                if rows and owners[start] != owner:
+                    yield rows
+                    rows = []
+                owner = owners[start]
+                rows.append(batch.slice(start, end - start))
+    if rows:
+        yield rows

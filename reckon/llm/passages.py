@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.packed import ITEMS, dealt, received
+from reckon.llm.packed import ITEMS, dealt, owned, received
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled, window_hashes, word_hashes
 
@@ -96,13 +96,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
             yield from sent_on(found)
 
     def settle(batches):
-        open_rows = []
-        for batch in batches:
-            yield batch.filter(pc.is_null(batch["anchors"])).select(["owner", *verdicts])
-            open_rows.append(batch.filter(pc.is_valid(batch["anchors"])))
-        whole = received(open_rows, kinds)
-        if len(whole["docs"]):
-            yield dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
+        for rows in owned(batches):
+            for row in rows:
+                yield row.filter(pc.is_null(row["anchors"])).select(["owner", *verdicts])
+            whole = received([row.filter(pc.is_valid(row["anchors"])) for row in rows], kinds)
+            if len(whole["docs"]):
+                yield dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
 
     def collect(batches):
         whole = received(batches, {name: kinds[name] for name in verdicts})
@@ -115,7 +114,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
 
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     schema = "owner int, " + ", ".join(f"{name} binary" for name in windows)
-    sent = texts.mapInArrow(read, schema).repartition("owner")
+    sent = texts.mapInArrow(read, schema).repartition("owner").sortWithinPartitions("owner")
     settled = sent.mapInArrow(settle, "owner int, docs binary, places binary").repartition("owner")
     return settled.mapInArrow(collect, "doc_id long, starts binary")
 

@@ -10,9 +10,9 @@ would move several times the corpus.  So two exchanges share the work:
 2. Only strings with a repeated anchor can repeat.  Their fingerprints meet in
    the task that owns the anchor, which keeps the earliest of equal ones.
 
-Texts travel compressed, and all items in packed rows.  Tasks settle what
+Texts travel compressed, all other items in packed rows.  Tasks settle what
 repeats among their own documents first, so a string that stands in a third of
-all documents reaches its owner once from each task.
+all documents reaches its owner once from each portion of them.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.packed import ITEMS, dealt, received
+from reckon.llm.packed import ITEMS, dealt, owned, received
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled
 
@@ -81,13 +81,15 @@ def _anchors(data: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.n
     return least, runs[highest == runs]
 
 
-def _compressed(text: Column) -> Column:
+def compressed(texts: DataFrame) -> DataFrame:
+    """(doc_id, size, data): the length of each UTF-8 text and its compressed bytes."""
+
     @F.arrow_udf("binary")
-    def compress(texts: pa.Array) -> pa.Array:
+    def compress(rows: pa.Array) -> pa.Array:
         codec = pa.Codec("zstd")
-        return pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
+        return pa.array([codec.compress(row.as_buffer(), asbytes=True) for row in rows], pa.binary())
 
-    return F.struct(F.octet_length(text).alias("size"), compress(text).alias("data"))
+    return texts.select("doc_id", F.octet_length("text").alias("size"), compress("text").alias("data"))
 
 
 def _restored(size: int, data: pa.Scalar) -> bytes:
@@ -147,18 +149,17 @@ def repeated_anchors(texts: DataFrame, owners: int, length: int, seed: int) -> D
     return settled.mapInArrow(collect, "doc_id long, anchors binary")
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """(doc_id, begins, ends): ranges of starts whose string of ``length`` bytes also starts earlier.
 
-    Both columns hold little-endian unsigned 64-bit numbers, ends exclusive.
+    ``texts`` has doc_id and text, without nulls.  Both columns hold little-endian unsigned 32-bit numbers, ends exclusive.
     """
-    owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"anchors": np.uint64, "prints": np.uint32, "docs": np.int64, "places": np.uint64}
-    ranges = {"docs": np.int64, "begins": np.uint64, "ends": np.uint64}
+    owners = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = {"anchors": np.uint64, "prints": np.uint32, "docs": np.int64, "places": np.uint32}
+    ranges = {"docs": np.int64, "begins": np.uint32, "ends": np.uint32}
     names = [*kinds, *list(ranges)[1:]]
-    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     marked = repeated_anchors(texts, owners, length, seed).withColumnRenamed("doc_id", "of")
-    candidates = texts.select("doc_id", _compressed(F.col("text")).alias("text")).join(marked, F.col("doc_id") == F.col("of"))
+    candidates = compressed(texts).join(marked, F.col("doc_id") == F.col("of"))
 
     def later(whole):
         """Whether an equal string starts earlier among the given ones."""
@@ -168,7 +169,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         sizes = np.diff(np.append(starts, len(same)))
         docs, places = whole["docs"][order], whole["places"][order]
         first_doc = docs == np.repeat(np.minimum.reduceat(docs, starts), sizes)
-        places = np.where(first_doc, places, np.uint64(2**64 - 1))
+        places = np.where(first_doc, places, np.uint32(2**32 - 1))
         first = first_doc & (places == np.repeat(np.minimum.reduceat(places, starts), sizes))
         found = np.ones(len(same), bool)
         found[order] = ~first
@@ -179,10 +180,10 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         docs, places = whole["docs"][chosen], whole["places"][chosen]
         order = np.lexsort((places, docs))
         docs, places = docs[order], places[order]
-        new = np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1] + np.uint64(1)))[: len(docs)]
+        new = np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1] + np.uint32(1)))[: len(docs)]
         begins = np.flatnonzero(new)
         last = np.append(begins[1:], len(docs))[: len(begins)] - 1
-        packed = {"docs": docs[begins], "begins": places[begins], "ends": places[last] + np.uint64(1)}
+        packed = {"docs": docs[begins], "begins": places[begins], "ends": places[last] + np.uint32(1)}
         return dealt(packed["docs"] % owners, np.arange(len(begins)), packed, columns)
 
     def sent_on(found):
@@ -203,7 +204,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
                     at = wanted[np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)] == least
                     found["anchors"].append(least[at])
                     found["prints"].append(run_hashes(piece, length)[at].astype(np.uint32))
-                    found["places"].append((np.flatnonzero(at) + start).astype(np.uint64))
+                    found["places"].append((np.flatnonzero(at) + start).astype(np.uint32))
                     found["docs"].append(np.full(int(at.sum()), doc_id, np.int64))
                     gathered += len(found["docs"][-1])
                     if gathered >= ITEMS:
@@ -213,13 +214,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
             yield from sent_on(found)
 
     def settle(batches):
-        open_rows = []
-        for batch in batches:
-            yield batch.filter(pc.is_valid(batch["begins"])).select(["owner", *ranges])
-            open_rows.append(batch.filter(pc.is_null(batch["begins"])))
-        whole = received(open_rows, kinds)
-        if len(whole["docs"]):
-            yield joined(whole, later(whole), list(ranges))
+        for rows in owned(batches):
+            for row in rows:
+                yield row.filter(pc.is_valid(row["begins"])).select(["owner", *ranges])
+            whole = received([row.filter(pc.is_null(row["begins"])) for row in rows], kinds)
+            if len(whole["docs"]):
+                yield joined(whole, later(whole), list(ranges))
 
     def collect(batches):
         whole = received(batches, ranges)
@@ -229,10 +229,10 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         packed = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in split]
         yield pa.RecordBatch.from_arrays([pa.array(ids), *packed], names=["doc_id", "begins", "ends"])
 
-    sent = candidates.select("doc_id", "text.size", "text.data", "anchors").mapInArrow(
+    sent = candidates.select("doc_id", "size", "data", "anchors").mapInArrow(
         read, "owner int, " + ", ".join(f"{name} binary" for name in names)
     )
-    settled = sent.repartition("owner").mapInArrow(settle, "owner int, docs binary, begins binary, ends binary")
+    settled = sent.repartition("owner").sortWithinPartitions("owner").mapInArrow(settle, "owner int, docs binary, begins binary, ends binary")
     return settled.repartition("owner").mapInArrow(collect, "doc_id long, begins binary, ends binary")
 
 
@@ -255,9 +255,9 @@ def remove_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
             if not begin.is_valid:
                 rows.append((size, 0, 0, text))
                 continue
-            begin = np.frombuffer(begin.as_buffer(), np.uint64).astype(np.int64)
+            begin = np.frombuffer(begin.as_buffer(), np.uint32).astype(np.int64)
             # Ranges come in order, so a span ends where the next range starts beyond all before it.
-            end = np.maximum.accumulate(np.frombuffer(end.as_buffer(), np.uint64).astype(np.int64)) + length - 1
+            end = np.maximum.accumulate(np.frombuffer(end.as_buffer(), np.uint32).astype(np.int64)) + length - 1
             opens = np.append(True, begin[1:] > end[:-1])
             closes = np.append(opens[1:], True)
             spans = list(zip(begin[opens].tolist(), end[closes].tolist()))
@@ -267,8 +267,10 @@ def remove_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_strings(docs, length, seed).withColumnRenamed("doc_id", "of")
-    texts = docs.select("doc_id", _compressed(whole_text()).alias("text"))
-    return texts.join(found, F.col("doc_id") == F.col("of"), "left").select(
-        "doc_id", cut("text.size", "text.data", "begins", "ends").alias("cut")
-    ).select("doc_id", "cut.*")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    named, unnamed = texts.filter("doc_id is not null"), texts.filter("doc_id is null")
+    found = repeated_strings(named, length, seed).withColumnRenamed("doc_id", "of")
+    judged = compressed(named).join(found, F.col("doc_id") == F.col("of"), "left").drop("of")
+    nothing = F.lit(None).cast("binary")
+    rows = judged.union(compressed(unnamed).withColumns({"begins": nothing, "ends": nothing}))
+    return rows.select("doc_id", cut("size", "data", "begins", "ends").alias("cut")).select("doc_id", "cut.*")
