@@ -114,7 +114,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
 
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     schema = "owner int, " + ", ".join(f"{name} binary" for name in windows)
-    sent = texts.mapInArrow(read, schema).repartition("owner").sortWithinPartitions("owner")
+    sent = texts.mapInArrow(read, schema).repartition(owners, "owner").sortWithinPartitions("owner")
     settled = sent.mapInArrow(settle, "owner int, docs binary, places binary").repartition("owner")
     return settled.mapInArrow(collect, "doc_id long, starts binary")
 

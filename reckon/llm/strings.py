@@ -10,7 +10,8 @@ would move several times the corpus.  So two exchanges share the work:
 2. Only strings with a repeated anchor can repeat.  Their fingerprints meet in
    the task that owns the anchor, which keeps the earliest of equal ones.
 
-Texts travel compressed, all other items in packed rows.  Tasks settle what
+A text that equals an earlier one as a whole is settled at once, without
+looking at its strings.  Texts travel compressed, all other items in packed rows.  Tasks settle what
 repeats among their own documents first, so a string that stands in a third of
 all documents reaches its owner once from each portion of them.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckon.llm.packed import ITEMS, dealt, owned, received
@@ -149,9 +150,17 @@ def repeated_anchors(texts: DataFrame, owners: int, length: int, seed: int) -> D
     return settled.mapInArrow(collect, "doc_id long, anchors binary")
 
 
+def whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, size) of texts of at least ``length`` bytes that also stand in a document with a smaller doc_id."""
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size")).filter(F.col("size") >= length)
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return digests.join(first, "digest").filter("doc_id > first").select("doc_id", "size")
+
+
 def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """(doc_id, begins, ends): ranges of starts whose string of ``length`` bytes also starts earlier.
 
+    Whole copies of earlier texts, which ``whole_copies`` names, are left out.
     ``texts`` has doc_id and text, without nulls.  Both columns hold little-endian unsigned 32-bit numbers, ends exclusive.
     """
     owners = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -159,6 +168,8 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
     ranges = {"docs": np.int64, "begins": np.uint32, "ends": np.uint32}
     names = [*kinds, *list(ranges)[1:]]
     marked = repeated_anchors(texts, owners, length, seed).withColumnRenamed("doc_id", "of")
+    copies = whole_copies(texts, length).select(F.col("doc_id").alias("copy"))
+    marked = marked.join(copies, F.col("of") == F.col("copy"), "left_anti")
     candidates = compressed(texts).join(marked, F.col("doc_id") == F.col("of"))
 
     def later(whole):
@@ -232,10 +243,16 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
     sent = candidates.select("doc_id", "size", "data", "anchors").mapInArrow(
         read, "owner int, " + ", ".join(f"{name} binary" for name in names)
     )
-    settled = sent.repartition("owner").sortWithinPartitions("owner").mapInArrow(settle, "owner int, docs binary, begins binary, ends binary")
+    settled = sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(settle, "owner int, docs binary, begins binary, ends binary")
     return settled.repartition("owner").mapInArrow(collect, "doc_id long, begins binary, ends binary")
 
 
+def _one(number: Column) -> Column:
+    """A single number as the bytes of a little-endian unsigned 32-bit integer."""
+    bytes_up = [F.shiftright(number.cast("long"), 8 * place).bitwiseAND(F.lit(255)) for place in range(4)]
+    return F.concat(*[F.unhex(F.lpad(F.hex(byte), 2, "0")) for byte in bytes_up])
+
+
 def remove_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
@@ -269,7 +286,9 @@ def remove_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     named, unnamed = texts.filter("doc_id is not null"), texts.filter("doc_id is null")
-    found = repeated_strings(named, length, seed).withColumnRenamed("doc_id", "of")
+    strings = repeated_strings(named, length, seed)
+    copied = whole_copies(named, length).select("doc_id", _one(F.lit(0)).alias("begins"), _one(F.col("size") - length + 1).alias("ends"))
+    found = strings.union(copied).withColumnRenamed("doc_id", "of")
     judged = compressed(named).join(found, F.col("doc_id") == F.col("of"), "left").drop("of")
     nothing = F.lit(None).cast("binary")
     rows = judged.union(compressed(unnamed).withColumns({"begins": nothing, "ends": nothing}))
