@@ -55,4 +55,5 @@ def lenient_number(text) -> Column:
     """Text read as a decimal number after trimming white space; anything else,
     including ``NaN`` and infinities, is NULL."""
     trimmed = F.regexp_replace(_c(text), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)

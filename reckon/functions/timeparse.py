@@ -14,10 +14,10 @@ _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 # Whole-second ISO 8601 in UTC with a literal 'Z', nothing around it.
-ISO_UTC_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_UTC_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # 'YYYY-MM-DD HH:MM:SS', optional fraction of up to 6 digits, space or 'T', optional '+00:00' or 'Z'.
-SEED_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(\+00:00|Z)?$"
+SEED_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(\+00:00|Z)?\z"
 
 
 def _c(x) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.operators.reconcile import HOT_ID_ROWS, REVERSED_STATUSES, rows_without_ids
+from reckon.operators.reconcile import REVERSED_STATUSES
 from reckon.operators.staging import STAGED_COLUMNS
 
 SUPPRESSED_COLUMNS = ("order_id", "total_price", "financial_status", "created_at", "source_name")
@@ -52,16 +52,10 @@ def find_phantom_purchases(purchases: DataFrame, orders: DataFrame, reversed_sta
     )
 
 
-def find_orphan_purchases(purchases: DataFrame, orders: DataFrame, hot_id_rows: int = HOT_ID_ROWS) -> DataFrame:
-    """Staged purchases whose id equals no non-NULL order id (the report's FM-05 label).
-
-    A transaction id fired very often is settled by a broadcast lookup rather
-    than probed row by row in one task (see :func:`reckon.operators.reconcile.rows_without_ids`).
-    """
+def find_orphan_purchases(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    """Staged purchases whose id equals no non-NULL order id (the report's FM-05 label)."""
     ids = _distinct_ids(orders, "order_id")
-    keyed = purchases.where(F.col("transaction_id").isNotNull())
-    orphans = rows_without_ids(keyed, "transaction_id", ids, "_id", hot_id_rows)
-    return orphans.unionByName(purchases.where(F.col("transaction_id").isNull())).select(*purchases.columns)
+    return purchases.join(ids, purchases["transaction_id"] == ids["_id"], "left_anti")
 
 
 def find_duplicate_fires(purchases: DataFrame) -> DataFrame:

@@ -1,24 +1,10 @@
-"""Joins to small dimension tables behind a size check.
-
-A dimension such as the web-property list or the failure-mode register has
-one row per property or mode.  It is broadcast only after counting it: below
-``max_rows`` the join ships it to every task; above, the caller's join falls
-back to a shuffle join.  Joining a few distinct keys by shuffle would put a
-whole property's events into one task, so the broadcast path matters.
-"""
+"""Joins to small dimension tables, such as the web-property list or the failure-mode register."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Largest dimension that is broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
-def small_dimension(dim: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with one row per ``key`` (first wins), hinted for broadcast if it is small enough."""
-    unique = dim.dropDuplicates([key])
-    if unique.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(unique)
-    return unique
+def small_dimension(dim: DataFrame, key: str) -> DataFrame:
+    """``dim`` with one row per ``key`` (first wins).  Spark broadcasts it if its measured size is small enough."""
+    return dim.dropDuplicates([key])

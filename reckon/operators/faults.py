@@ -56,11 +56,11 @@ def keyed(df: DataFrame, key_cols: Sequence[str] | None = None, materialize: boo
 def impute_revenue(df: DataFrame, key: Sequence[str], seed: int = SEED, revenue: str = "ga4_revenue",
                    low: float = 25, high: float = 250) -> DataFrame:
     """``total_price``: revenue rounded to cents when above 0, else a uniform 2-decimal
-    amount in [``low``, ``high``] (default [25.00, 250.00])."""
+    amount in [``low``, ``high``] (default [25.00, 250.00]).  Revenue that no price can hold counts as missing."""
     r = F.col(revenue)
     drawn = _cents_to_money(uniform_int(seed, "price", key, int(round(low * 100)), int(round(high * 100))))
-    kept = F.round(r.cast("double"), 2).cast("decimal(18,2)")
-    return df.withColumn("total_price", F.when(r > 0, kept).otherwise(drawn))
+    kept = F.round(r.cast("double"), 2).try_cast("decimal(18,2)")
+    return df.withColumn("total_price", F.when(r > 0, F.coalesce(kept, drawn)).otherwise(drawn))
 
 
 def jitter_timestamps(df: DataFrame, key: Sequence[str], column: str = "event_timestamp_utc", bound: int = 300, seed: int = SEED, name: str = "created_at_utc") -> DataFrame:

@@ -1,15 +1,12 @@
 """Reconciliation of staged purchases against the order ledger, and row labels.
 
-The full outer join of purchases to orders is assembled from three joins that
-Spark can each run skew-safely:
+The full outer join of purchases to orders is assembled from two joins that
+Spark can run with a hot transaction id:
 
-* the matched pairs, an inner equi-join (AQE splits a hot transaction id);
-* purchases without an order, an anti-join against the *distinct* order ids;
-* orders without a purchase, an anti-join against the distinct purchase ids.
+* purchases with their orders, a left join whose skewed side AQE can split;
+* orders without a purchase, an anti-join against the distinct purchase ids,
+  which are partially aggregated before their shuffle.
 
-The distinct id sets are partially aggregated before their shuffle, so a
-transaction id fired a million times costs one row there.  Both sides are
-shuffled once on the id and the exchanges are reused across the three joins.
 A single full outer sort-merge join cannot have its skewed partitions split.
 """
 
@@ -102,89 +99,34 @@ def _nulls(like: DataFrame) -> list[Column]:
     return [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields]
 
 
-#: An id fired more often than this is handled as a hot id (see :func:`_events_without_orders`).
-HOT_ID_ROWS = 1_000_000
+def _outer_match(events: DataFrame, orders: DataFrame, seconds: int | None) -> DataFrame:
+    """Full outer match of renamed event and order rows on the id, optionally within ±``seconds``.
 
-
-def rows_without_ids(rows: DataFrame, key: str, ids: DataFrame, id_col: str = "_k", hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
-    """Rows whose ``key`` is not among ``ids`` (distinct, non-NULL), skew-safely.
-
-    A plain anti-join sends every copy of a hot key to one task.  Keys
-    occurring more than ``hot_threshold`` times are found with a partially
-    aggregated count; there are at most rows / ``hot_threshold`` of them, so
-    that set (with whether each key is in ``ids``) is broadcast and hot rows
-    are settled by a map-side lookup.  Only the remaining rows take the
-    shuffled anti-join, where no key dominates a partition.
-    """
-    counts = rows.groupBy(F.col(key).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > F.lit(hot_threshold)).select("_h")
-    hot = hot.join(ids, hot["_h"] == ids[id_col], "left").select("_h", F.col(id_col).isNotNull().alias("_found"))
-    tagged = rows.join(F.broadcast(hot), rows[key] == hot["_h"], "left")
-    hot_rows = tagged.where(F.col("_h").isNotNull() & ~F.col("_found")).select(*rows.columns)
-    cold = tagged.where(F.col("_h").isNull()).select(*rows.columns)
-    cold_rows = cold.join(ids, cold[key] == ids[id_col], "left_anti")
-    return cold_rows.unionByName(hot_rows)
-
-
-#: Largest set of orders of hot ids that is broadcast for the band anti-join.
-MAX_BROADCAST_ORDERS = 1_000_000
-
-
-def _outer_match(events: DataFrame, orders: DataFrame, band: Column | None, hot_threshold: int = HOT_ID_ROWS) -> DataFrame:
-    """Full outer match of renamed event and order rows on the id (plus an optional band).
-
-    Ids staged more than ``hot_threshold`` times are hot.  When their orders
-    number at most ``MAX_BROADCAST_ORDERS`` (counted first), hot events are
-    paired and checked against those orders by broadcast, so they are never
-    shuffled, and only the cold events are shuffled once, for both the pairs
-    and the unmatched-event anti-join.  Otherwise the pairs rely on AQE skew
-    splitting.
+    Every event with its orders, or none, comes from a left join.  The orders
+    without an event come from an anti-join against reduced events: distinct
+    ids, or with a band the earliest and latest event of each id in every
+    period as long as the band.  An order has an event in the band exactly if
+    some period's latest event is not too early and its earliest not too late.
     """
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")
-    cond = key if band is None else key & band
-    # Rows with a NULL id never match; they bypass the joins instead of all
-    # hashing into one shuffle partition.
-    keyed_events = events.where(F.col("ga4_transaction_id").isNotNull())
-    keyed_orders = orders.where(F.col("shopify_order_id").isNotNull())
-    hot = (
-        keyed_events.groupBy(F.col("ga4_transaction_id").alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_threshold)).select("_h")
-    )
-    hot_orders = keyed_orders.join(F.broadcast(hot), keyed_orders["shopify_order_id"] == hot["_h"], "left_semi")
-    order_ids = keyed_orders.select(F.col("shopify_order_id").alias("_k")).distinct()
-    if hot_orders.limit(MAX_BROADCAST_ORDERS + 1).count() <= MAX_BROADCAST_ORDERS:
-        tagged = keyed_events.join(F.broadcast(hot), keyed_events["ga4_transaction_id"] == hot["_h"], "left")
-        hot_events = tagged.where(F.col("_h").isNotNull()).select(*events.columns)
-        cold_events = tagged.where(F.col("_h").isNull()).select(*events.columns)
-        small = F.broadcast(hot_orders)
-        pairs = cold_events.alias("e").join(keyed_orders.alias("o"), cond, "inner").select("e.*", "o.*").unionByName(
-            hot_events.alias("e").join(small.alias("o"), cond, "inner").select("e.*", "o.*")
-        )
-        if band is None:
-            hot_ids = small.select(F.col("shopify_order_id").alias("_k")).distinct()
-            events_only = cold_events.join(order_ids, cold_events["ga4_transaction_id"] == order_ids["_k"], "left_anti").unionByName(
-                hot_events.join(F.broadcast(hot_ids), hot_events["ga4_transaction_id"] == hot_ids["_k"], "left_anti")
-            )
-        else:
-            events_only = cold_events.alias("e").join(keyed_orders.alias("o"), cond, "left_anti").unionByName(
-                hot_events.alias("e").join(small.alias("o"), cond, "left_anti")
-            )
-    else:
-        pairs = keyed_events.alias("e").join(keyed_orders.alias("o"), cond, "inner").select("e.*", "o.*")
-        if band is None:
-            events_only = rows_without_ids(keyed_events, "ga4_transaction_id", order_ids, "_k", hot_threshold)
-        else:
-            events_only = keyed_events.alias("e").join(keyed_orders.alias("o"), cond, "left_anti")
-    if band is None:
-        event_ids = keyed_events.select(F.col("ga4_transaction_id").alias("_k")).distinct()
-        orders_only = keyed_orders.join(event_ids, keyed_orders["shopify_order_id"] == event_ids["_k"], "left_anti")
+    cond, id_col = key, F.col("ga4_transaction_id")
+    keyed = events.where(id_col.isNotNull())
+    if seconds is None:
+        reduced = keyed.select("ga4_transaction_id").distinct()
+        met = key
     else:
-        orders_only = keyed_orders.alias("o").join(keyed_events.alias("e"), cond, "left_anti")
-    events_only = events_only.unionByName(events.where(F.col("ga4_transaction_id").isNull()))
-    orders_only = orders_only.unionByName(orders.where(F.col("shopify_order_id").isNull()))
-    events_only = events_only.select(*[F.col(c) for c in events.columns], *_nulls(orders))
-    orders_only = orders_only.select(*_nulls(events), *[F.col(c) for c in orders.columns])
-    return pairs.unionByName(events_only).unionByName(orders_only)
+        cond = key & within_seconds(seconds)
+        time = F.col("event_timestamp_utc")
+        period = F.floor(F.unix_micros(time) / F.lit((seconds + 1) * 1_000_000))
+        reduced = keyed.groupBy("ga4_transaction_id", period.alias("_period")).agg(
+            F.min(time).alias("_earliest"), F.max(time).alias("_latest")
+        )
+        limit = F.expr(f"INTERVAL {seconds + 1} SECONDS")
+        created = F.col("o.shopify_created_at_utc")
+        met = key & (F.col("e._latest") > created - limit) & (F.col("e._earliest") < created + limit)
+    with_events = events.alias("e").join(orders.alias("o"), cond, "left").select("e.*", "o.*")
+    orders_only = orders.alias("o").join(reduced.alias("e"), met, "left_anti")
+    return with_events.unionByName(orders_only.select(*_nulls(events), *[F.col(c) for c in orders.columns]))
 
 
 def tag_join_bucket(joined: DataFrame) -> DataFrame:
@@ -215,19 +157,16 @@ def reconcile(
     ledger: DataFrame,
     event_carry: Sequence[str] = (),
     order_carry: Sequence[str] = (),
-    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
     """Full outer join of staged purchases to ledger orders on exact id text.
 
     k events and m orders of one id give k × m rows; NULL ids never match.
     ``has_ga4_match`` is kept when the ledger carries it.  ``event_carry`` and
     ``order_carry`` pass more columns through, prefixed ``event_`` and ``order_``.
-    Ids staged more than ``hot_id_rows`` times take a broadcast path for the
-    unmatched-event branch.
     """
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
     orders = _side(ledger, _order_map(ledger), order_carry, "order_")
-    joined = tag_join_bucket(_outer_match(events, orders, None, hot_id_rows))
+    joined = tag_join_bucket(_outer_match(events, orders, None))
     return joined.select(*_joined_columns(joined))
 
 
@@ -246,7 +185,6 @@ def reconcile_within(
     mode: str = "flag",
     event_carry: Sequence[str] = (),
     order_carry: Sequence[str] = (),
-    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
     """Reconcile with a ±``seconds`` tolerance on the event and order times.
 
@@ -263,7 +201,7 @@ def reconcile_within(
         raise ValueError("mode must be 'flag' or 'match'")
     events = _side(purchases, EVENT_SIDE, event_carry, "event_")
     orders = _side(ledger, _order_map(ledger), order_carry, "order_")
-    joined = tag_join_bucket(_outer_match(events, orders, within_seconds(seconds), hot_id_rows))
+    joined = tag_join_bucket(_outer_match(events, orders, seconds))
     return joined.select(*_joined_columns(joined))
 
 

@@ -154,15 +154,13 @@ def setpoint_ledger(spark: SparkSession, seed_csv_path: str, ws: Workspace,
                     seed: int = faults.SEED) -> DataFrame:
     """Derive a ledger with injected faults from a headed seed CSV.
 
-    Writes the shuffled ledger as headed CSV (``ledger_csv``) and its
+    Writes the ledger as headed CSV (``ledger_csv``) and its
     ``ledger_summary`` table; returns the ledger read back from the CSV.
     """
     cleaned = clean_seed(tables.read_seed_csv(spark, seed_csv_path))
     ledger = ws.write(faults.build_ledger(spark, cleaned, None, suppress_rate, reverse_rate, seed, with_key=True), "ledger")
-    shuffled = ws.write(faults.shuffle_rows(ledger, seed, key_cols=[faults.ROW_KEY]), "ledger_shuffled")
-    ordered = shuffled.orderBy("position").drop("position")
     csv_path = ws.path("ledger_csv")
-    tables.write_ledger_csv(ordered, csv_path, mode="overwrite")
+    tables.write_ledger_csv(ledger.drop(faults.ROW_KEY), csv_path, mode="overwrite")
     written = tables.read_ledger(spark, csv_path, fmt="csv")
     ws.write(faults.ledger_summary(written), "ledger_summary")
     return written

@@ -361,8 +361,11 @@ def incremental_shard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     ws = Workspace(spark, "incremental_shard_refresh")
     staged_path = ws.path("staged_purchases")
-    events_path = _t(folder, "tracker_events")
-    dates = sorted(r["event_date"] for r in _events(spark, folder).select("event_date").distinct().collect())
+    # Stored by date, so that refreshing a shard reads that shard alone.
+    events_path = ws.path("events")
+    _events(spark, folder).write.partitionBy("event_date").parquet(events_path)
+    stored = tables.scan_events(spark, events_path)
+    dates = sorted(r["event_date"] for r in stored.select("event_date").distinct().collect())
     spark.createDataFrame([], schemas.STAGED_PURCHASES).write.partitionBy("event_date").parquet(staged_path)
     # Each run replaces its own partition folder, so the per-date runs can proceed concurrently.
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -488,7 +491,10 @@ def shape_payload(spark: SparkSession, folder: str) -> DataFrame:
 def _stream(spark, folder, name, max_files=None):
     from reckon.streaming import read_stream
 
-    return read_stream(spark, folder, schemas.TABLES[name], glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    # A stream takes a single file only as a match of a pattern; this one matches the table's path alone,
+    # whether it is a file or a folder of part files.
+    path = _t(folder, name)
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", schemas.TABLES[name], max_files_per_trigger=max_files)
 
 
 def live_purchase_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,12 +510,12 @@ def live_purchase_staging(spark: SparkSession, folder: str) -> DataFrame:
 def live_delivery_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Drop repeated proxy hits on the live feed; returns the checkpointed sink read back."""
     from reckon.streaming import run_to_completion
-    from reckon.streaming.jobs import dedupe_sink
+    from reckon.streaming.jobs import dedupe_sink, read_deduped
 
     use_utc(spark)
     ws = Workspace(spark, "live_delivery_dedupe")
     run_to_completion(dedupe_sink(_stream(spark, folder, "deliveries"), ws.path("deduped"), ws.path("checkpoint")))
-    return spark.read.schema(schemas.DELIVERIES).parquet(ws.path("deduped"))
+    return read_deduped(spark, ws.path("deduped"))
 
 
 def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:

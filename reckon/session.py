@@ -9,6 +9,7 @@ never removes anything it did not create in the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not value and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # All tasks run in this process, so a folder on this machine is shared by all of them.
+        value = tempfile.mkdtemp(prefix="reckon-run-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage "

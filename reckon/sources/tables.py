@@ -59,6 +59,8 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         return (
             spark.read.schema(schemas.LEDGER)
             .options(**_CSV_EXACT)
+            # A character that no value holds: an empty id then stays empty text instead of turning NULL.
+            .option("nullValue", "\u0001")
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .csv(path)
         )
@@ -107,5 +109,5 @@ def write_ledger_csv(ledger: DataFrame, path: str, mode: str = "errorifexists")
 
 def register_views(classified: DataFrame, health: DataFrame, prefix: str = "") -> None:
     """Publish the row-level and channel reports as replaceable temporary views."""
-    classified.createOrReplaceTempView(f"{prefix}mass_balance_reconciliation")
+    classified.createOrReplaceTempView(f"{prefix}reconciled_orders")
     health.createOrReplaceTempView(f"{prefix}channel_attribution_health")

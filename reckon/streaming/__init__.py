@@ -1,7 +1,7 @@
 """Structured Streaming jobs: live staging, delivery dedup and routing, live reconciliation."""
 
 from reckon.streaming.jobs import (
-    dedupe_stream,
+    dedupe_sink,
     leak_rate_sink,
     purchase_stream,
     read_stream,
@@ -11,7 +11,7 @@ from reckon.streaming.jobs import (
 )
 
 __all__ = [
-    "dedupe_stream",
+    "dedupe_sink",
     "leak_rate_sink",
     "purchase_stream",
     "read_stream",

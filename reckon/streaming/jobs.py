@@ -8,18 +8,15 @@ repeating rows.  Event-time state is bounded by watermarks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from reckon import schemas
 from reckon.functions.timeparse import epoch_day, iso_utc_seconds
 from reckon.functions.numeric import percent
+from reckon.operators.detect import dedupe_deliveries
 from reckon.operators.reconcile import (
     EVENT_SIDE,
     FM01,
@@ -71,109 +68,79 @@ def purchase_stream(events: DataFrame, sink: str, checkpoint: str, **trigger) ->
 
 # -- delivery dedup ---------------------------------------------------------------------------
 
-#: State of one id bucket: the ids already emitted and their first arrival (epoch ms).
-_STATE = StructType([StructField("ids", ArrayType(StringType())), StructField("first_ms", ArrayType(LongType()))])
-_TIE_BREAK = ("event_date", "event_timestamp", "event_name", "property_id", "user_id", "ip", "ad_storage", "analytics_storage")
-
-#: Fewest id buckets that carry dedup state (the default is 16 per shuffle partition).
-DEDUP_BUCKETS = 128
-
-
-def _first_copies(delay_ms: int, columns: list[str]):
-    # Everything the function uses is defined in this closure, so it is shipped to
-    # Python workers by value and runs even where the package is not installed.
-    tie_break = list(_TIE_BREAK)
-
-    def _epoch_ms(ts: pd.Series) -> pd.Series:
-        ts = pd.to_datetime(ts)
-        if ts.dt.tz is not None:
-            ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-        return (ts - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        if state.exists:
-            ids, first_ms = state.get
-            seen = pd.DataFrame({"event_id": list(ids or []), "first_ms": list(first_ms or [])})
-        else:
-            seen = pd.DataFrame({"event_id": pd.Series([], dtype=object), "first_ms": pd.Series([], dtype="int64")})
-        # Forget ids whose first arrival plus the delay is behind the watermark.
-        if watermark > 0:
-            seen = seen[seen["first_ms"] + delay_ms > watermark]
-        winners = None
-        if not state.hasTimedOut:
-            pdf = pd.concat(list(batches), ignore_index=True)
-            if not pdf.empty:
-                # Per id: earliest arrival, then the server copy, then the smallest scalar values.
-                pdf = pdf.assign(_late=pdf["received_at"].isna(), _not_server=pdf["transport"].ne("server"))
-                order = ["event_id", "_late", "received_at", "_not_server", "transport", *tie_break]
-                pdf = pdf.sort_values(order, na_position="first", kind="mergesort")
-                winners = pdf.drop_duplicates("event_id", keep="first")
-                winners = winners[~winners["event_id"].isin(seen["event_id"])]
-                ms = _epoch_ms(winners["received_at"]).fillna(max(watermark, 0))
-                seen = pd.concat([seen, pd.DataFrame({"event_id": winners["event_id"], "first_ms": ms.astype("int64")})])
-        if seen.empty:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((seen["event_id"].tolist(), [int(x) for x in seen["first_ms"]]))
-            state.setTimeoutTimestamp(max(int(seen["first_ms"].min()) + delay_ms, watermark + 1))
-        if winners is not None and not winners.empty:
-            yield winners[columns]
-
-    return run
-
-
-def dedupe_stream(deliveries: DataFrame, delay: str = "10 minutes", delay_ms: int = 600_000,
-                  buckets: int | None = None) -> DataFrame:
-    """Keep the first copy of each ``event_id`` on a live feed; NULL ids all pass.
-
-    Within one micro-batch the earliest ``received_at`` wins, then the
-    ``server`` copy; later copies of an id already emitted are dropped.  State
-    is kept per hash bucket of ids, so each micro-batch makes one vectorised
-    pandas call per bucket rather than one per id; an id is forgotten once the
-    watermark passes its first arrival plus ``delay``, so state stays bounded.
-    Nested columns cross into Python packed as one JSON text column, which the
-    decision never reads, and are unpacked on the JVM side.
+#: Copies of a hit arrive at most this far apart; ids received earlier or later are not looked up.
+COPY_SPREAD = "7 days"
+
+
+def _unseen(batch: DataFrame, batch_id: int, ids_path: str, spread: str) -> DataFrame:
+    """The first copy of every id in the batch that no earlier batch has written; NULL ids all pass."""
+    written = (
+        batch.sparkSession.read.schema("event_id string, received_at timestamp, batch_id long")
+        .parquet(ids_path)
+        .where(F.col("batch_id") < F.lit(batch_id))
+    )
+    first = dedupe_deliveries(batch)
+    arrived = batch.agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count_if(F.col("received_at").isNull()).alias("unknown")
+    ).first()
+    if arrived["unknown"] == 0 and arrived["first"] is not None:
+        reach = F.expr(f"INTERVAL {spread}")
+        near = (F.col("received_at") >= F.lit(arrived["first"]) - reach) & (F.col("received_at") <= F.lit(arrived["last"]) + reach)
+        written = written.where(near | F.col("received_at").isNull())
+    seen = written.select(F.col("event_id").alias("_seen"))
+    return first.join(seen, first["event_id"] == seen["_seen"], "left_anti")
+
+
+def _first_copies_sink(deliveries: DataFrame, shape, folders: tuple[str, ...], sink: str, checkpoint: str, spread: str,
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Write the shaped first copies of each micro-batch below ``sink``, and their ids beside the checkpoint.
+
+    Rows and ids lie in folders of their batch, which a replayed batch
+    replaces.  A batch reads only ids of earlier batches, so a replay decides
+    as the first attempt did.
     """
-    if buckets is None:
-        # Enough buckets that each state group stays a small slice of a micro-batch.
-        partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = max(DEDUP_BUCKETS, 16 * partitions)
-    cols = deliveries.columns
-    nested = [f.name for f in deliveries.schema.fields if isinstance(f.dataType, (ArrayType, StructType))]
-    flat = [c for c in cols if c not in nested]
-    packed_schema = StructType([f for f in deliveries.schema.fields if f.name in nested])
-    keyed = (
-        deliveries.where(F.col("event_id").isNotNull())
-        .select(
-            F.pmod(F.xxhash64("event_id"), F.lit(buckets)).alias("_bucket"),
-            *flat,
-            F.to_json(F.struct(*nested)).alias("_packed"),
+    ids_path = f"{checkpoint.rstrip('/')}-ids"
+    spark = deliveries.sparkSession
+    empty = spark.createDataFrame([], "event_id string, received_at timestamp")
+    empty.write.mode("ignore").parquet(f"{ids_path}/batch_id=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = _unseen(batch, batch_id, ids_path, spread)
+        rows = shape(new).withColumn("batch_id", F.lit(batch_id))
+        (
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*folders, "batch_id").parquet(sink)
         )
-        .withWatermark("received_at", delay)
-    )
-    out_schema = StructType([f for f in deliveries.schema.fields if f.name in flat] + [StructField("_packed", StringType())])
-    first = keyed.groupBy("_bucket").applyInPandasWithState(
-        _first_copies(delay_ms, flat + ["_packed"]),
-        outputStructType=out_schema,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    unpacked = first.withColumn("_nested", F.from_json("_packed", packed_schema))
-    rebuilt = unpacked.select(*[F.col(f"_nested.{c}").alias(c) if c in nested else F.col(c) for c in cols])
-    return rebuilt.unionByName(deliveries.where(F.col("event_id").isNull()).select(*cols))
+        ids = new.where(F.col("event_id").isNotNull()).select("event_id", "received_at")
+        ids.write.mode("overwrite").parquet(f"{ids_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = deliveries.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=available_now).start()
 
 
-def route_stream(deliveries: DataFrame, sink: str, checkpoint: str, delay: str = "10 minutes", **trigger) -> StreamingQuery:
-    """Deduplicate live hits and route them by consent, one sink folder per destination."""
-    routed = route_by_consent(dedupe_stream(deliveries, delay)).select(*ROUTED_COLUMNS)
-    return _sink(routed, sink, checkpoint, partition_by=("destination",), **trigger)
+def dedupe_sink(deliveries: DataFrame, sink: str, checkpoint: str, spread: str = COPY_SPREAD, **trigger) -> StreamingQuery:
+    """Keep the first copy of each ``event_id`` on a live feed, in whatever order files land; NULL ids all pass.
+
+    Within a micro-batch the earliest ``received_at`` wins, then the
+    ``server`` copy; later copies of an id already written are dropped.  A late
+    hit whose id is not found passes: nothing is dropped for being late.
+    """
+    return _first_copies_sink(deliveries, lambda hits: hits, (), sink, checkpoint, spread, **trigger)
 
 
-def dedupe_sink(deliveries: DataFrame, sink: str, checkpoint: str, delay: str = "10 minutes", **trigger) -> StreamingQuery:
-    return _sink(dedupe_stream(deliveries, delay), sink, checkpoint, **trigger)
+def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
+    """The hits that ``dedupe_sink`` has written."""
+    return spark.read.schema(schemas.DELIVERIES).parquet(sink).select(*schemas.DELIVERIES.fieldNames())
+
+
+def route_stream(deliveries: DataFrame, sink: str, checkpoint: str, spread: str = COPY_SPREAD, **trigger) -> StreamingQuery:
+    """Deduplicate live hits and route them by consent, one sink folder per destination."""
+    shape = lambda hits: route_by_consent(hits).select(*ROUTED_COLUMNS)
+    return _first_copies_sink(deliveries, shape, ("destination",), sink, checkpoint, spread, **trigger)
 
 
 # -- live reconciliation ---------------------------------------------------------------------

@@ -71,27 +71,35 @@ def test_latency_quantiles_are_within_the_rank_bound(spark, small_dir):
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_hot_id_path_gives_the_same_rows(inputs):
+def test_hot_id_is_split_and_gives_the_rows_of_a_full_outer_join(spark, inputs):
+    # Made-up fires: one transaction id on most of the rows.
     staged, orders = inputs
     ledger = ledger_from_orders(orders)
-    # A threshold of one fire sends every repeated id down the broadcast path.
-    hot = reconcile(staged, ledger, hot_id_rows=1)
-    plain = reconcile(staged, ledger)
-    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
-
-
-def test_orphans_on_the_hot_path(inputs):
-    staged, orders = inputs
-    hot = detect.find_orphan_purchases(staged, orders, hot_id_rows=1)
-    plain = detect.find_orphan_purchases(staged, orders)
-    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
-
-
-def test_band_match_on_the_hot_path(inputs):
-    from reckon.operators.reconcile import reconcile_within
-
-    staged, orders = inputs
-    ledger = ledger_from_orders(orders)
-    hot = reconcile_within(staged, ledger, 300, "match", hot_id_rows=1)
-    plain = reconcile_within(staged, ledger, 300, "match")
-    assert Counter(map(tuple, hot.collect())) == Counter(map(tuple, plain.collect()))
+    hot_id = ledger.where("order_id is not null").agg({"order_id": "min"}).first()[0]
+    fires = spark.range(60_000).select(F.lit(hot_id).alias("transaction_id"), F.col("id").alias("ga4_revenue"))
+    many = staged.unionByName(fires, allowMissingColumns=True)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = reconcile(many.repartition(8), ledger)
+        got = Counter(r["join_bucket"] for r in joined.select("join_bucket", "ga4_revenue").collect())
+        joined.write.format("noop").mode("overwrite").save()
+        rows = joined.select("join_bucket", "ga4_revenue")
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    outer = many.join(ledger, many["transaction_id"] == ledger["order_id"], "full_outer")
+    expected = Counter(
+        "both" if r[0] and r[1] else "ga4_only" if r[0] else "shopify_only" if r[1] else "neither"
+        for r in outer.select(F.col("transaction_id").isNotNull(), F.col("order_id").isNotNull()).collect()
+    )
+    assert got == expected

@@ -25,7 +25,7 @@ def test_channel_job_writes_tables_and_views(spark, small_dir):
     assert spark.read.parquet(ws.path("staged_purchases")).count() > 0
     assert spark.read.parquet(ws.path("reconciled")).count() >= spark.read.parquet(ws.path("staged_purchases")).count()
     assert spark.table("channel_attribution_health").count() == len(rows)
-    assert "integrity_status" in spark.table("mass_balance_reconciliation").columns
+    assert "integrity_status" in spark.table("reconciled_orders").columns
 
 
 def test_shard_range_restricts_the_scan(spark, small_dir):

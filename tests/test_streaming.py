@@ -9,7 +9,7 @@ from reckon import schemas
 from reckon.operators.detect import dedupe_deliveries
 from reckon.operators.staging import stage_purchases
 from reckon.streaming import read_stream, run_to_completion
-from reckon.streaming.jobs import dedupe_sink, purchase_stream
+from reckon.streaming.jobs import dedupe_sink, purchase_stream, read_deduped, route_stream
 from tests.compare import norm
 
 
@@ -66,11 +66,40 @@ def test_delivery_dedupe_resumes(spark, odd_dir, tmp_path):
     for part in ("part0", "part1"):
         _land(staging, part, landing)
         run_to_completion(dedupe_sink(read_stream(spark, str(landing), schemas.DELIVERIES), sink, ckpt))
-    got = spark.read.schema(schemas.DELIVERIES).parquet(sink)
+    got = read_deduped(spark, sink)
     expected = dedupe_deliveries(spark.read.schema(schemas.DELIVERIES).parquet(src))
     assert _bag(got) == _bag(expected)
 
 
+def test_hits_landing_out_of_order_are_never_lost(spark, odd_dir, tmp_path):
+    src = os.path.join(odd_dir, "deliveries.parquet")
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    # Parts are cut by id and not by time, so the second run brings hits older than all of the first.
+    _land_in_two_parts(spark, src, str(staging), schemas.DELIVERIES, "event_id")
+    landing.mkdir()
+    for part in ("part0", "part1"):
+        _land(staging, part, landing)
+        for job, out in ((dedupe_sink, "hits"), (route_stream, "routed")):
+            hits = read_stream(spark, str(landing), schemas.DELIVERIES)
+            run_to_completion(job(hits, str(tmp_path / out), str(tmp_path / f"{out}-checkpoint")))
+    expected = dedupe_deliveries(spark.read.schema(schemas.DELIVERIES).parquet(src))
+    got = read_deduped(spark, str(tmp_path / "hits"))
+    assert _bag(got) == _bag(expected)
+    analytics = spark.read.parquet(str(tmp_path / "routed")).where("destination = 'analytics'")
+    assert analytics.count() == expected.count()
+
+
+def test_live_queries_read_tables_of_several_files(spark, small_dir, tmp_path):
+    from reckon.plans import queries
+
+    for name in ("tracker_events", "deliveries"):
+        spark.read.schema(schemas.TABLES[name]).parquet(os.path.join(small_dir, f"{name}.parquet")).repartition(3).write.parquet(
+            str(tmp_path / f"{name}.parquet")
+        )
+    for query in (queries.live_purchase_staging, queries.live_delivery_dedupe, queries.live_delivery_routing):
+        assert query(spark, str(tmp_path)).count() == query(spark, small_dir).count() > 0
+
+
 def test_live_reconcile_resumes(spark, small_dir, tmp_path):
     import datetime as dt
 
