@@ -80,11 +80,11 @@ def balance(sizes: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
     counts = work.write(
         sizes.filter("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "size_counts"
     )
-    highest = F.expr(f"ln({MAX_COPIES}D) * source_size / n_docs / smallest")
+    highest = F.expr(f"try_divide(ln({MAX_COPIES}D) * source_size, n_docs * smallest)")
     full = F.col("target") >= (MAX_COPIES - 1e-9) * F.col("source_size")
     state = targets.select(
         "*",
-        (F.col("source_size") / F.col("n_docs")).alias("mean"),
+        F.try_divide("source_size", "n_docs").alias("mean"),
         F.when(full, highest).otherwise(0.0).alias("tilt"),
         F.lit(float("-inf")).alias("low"),
         highest.alias("high"),
