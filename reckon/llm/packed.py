@@ -13,7 +13,7 @@ import pyarrow as pa
 
 ASCENDING = {"docs", "places", "begins", "ends"}
 #: A task sends on what it has gathered when it reaches this many items.
-ITEMS = 2_000_000
+ITEMS = 1_000_000
 
 
 def _pack(name: str, values: np.ndarray) -> bytes:
