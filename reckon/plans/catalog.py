@@ -65,4 +65,9 @@ BATCH_QUERIES = {
     "live_delivery_routing": q.live_delivery_routing,
     "order_update_conflicts": q.order_update_conflicts,
     "repeated_param_keys": q.repeated_param_keys,
+    "currency_normalized_channel_health": q.currency_normalized_channel_health,
+    "stripped_channel_recovery": q.stripped_channel_recovery,
+    "order_tracking_trace": q.order_tracking_trace,
+    "conversion_adjustment_feed": q.conversion_adjustment_feed,
+    "suppression_drift_monitor": q.suppression_drift_monitor,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon import schemas
-from reckon.operators import detect, faults, ledger as ledger_ops, reports, routing, staging
+from reckon.operators import attribution, detect, faults, ledger as ledger_ops, reports, routing, staging, tracking
 from reckon.operators.reconcile import classify_integrity, reconcile, reconcile_within
 from reckon.plans import jobs
 from reckon.session import Workspace, checkpointed, use_utc
@@ -297,6 +297,22 @@ def channel_health_by_property(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_attribution_health(classified.withColumnRenamed("event_property_id", "property_id"), ["property_id"])
 
 
+def currency_normalized_channel_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report with revenue converted to US dollars at the rate of the purchase day."""
+    use_utc(spark)
+    currency = {"currency": ("currency", "string_value")}
+    staged = _staged_table(spark, folder, "currency_normalized_channel_health", extra_params=currency)
+    classified = classify_integrity(reconcile(staged, _ledger(_orders(spark, folder)), event_carry=("currency",)))
+    return attribution.channel_health_in_usd(classified, tables.read_table(spark, folder, "exchange_rates"))
+
+
+def stripped_channel_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases without campaign tags credited to the visitor's latest earlier channel, written as a table."""
+    use_utc(spark)
+    repaired = attribution.recover_stripped_channels(_events(spark, folder))
+    return Workspace(spark, "stripped_channel_recovery").write(repaired, "repaired_purchases")
+
+
 def revenue_mismatch_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Verified pairs whose tracked revenue differs from the order total."""
     use_utc(spark)
@@ -478,6 +494,21 @@ def browser_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     return routing.browser_block_rate(tables.read_table(spark, folder, "deliveries"))
 
 
+def order_tracking_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order id followed through the proxy and the analytics export, with the place that lost it."""
+    use_utc(spark)
+    deliveries = tables.read_table(spark, folder, "deliveries")
+    return tracking.trace_orders(_orders(spark, folder), deliveries, _staged(spark, folder))
+
+
+def conversion_adjustment_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections for advertising conversions whose order was reversed or has another total, written as a table."""
+    use_utc(spark)
+    routed = routing.route_by_consent(_deduped_deliveries(spark, folder))
+    adjustments = tracking.conversion_adjustments(routed, _updated_orders(spark, folder))
+    return Workspace(spark, "conversion_adjustments").write(adjustments, "adjustments")
+
+
 def shape_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Hits with allow-listed parameters and user properties and the IP redacted."""
     use_utc(spark)
@@ -531,6 +562,12 @@ def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- data-quality monitors --------------------------------------------------------------------
 
+def suppression_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of untracked orders per property, with an alert when it rises above the week before."""
+    use_utc(spark)
+    return tracking.suppression_drift(_staged(spark, folder), _orders(spark, folder))
+
+
 def order_update_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders changed twice at the same instant with different statuses."""
     use_utc(spark)

@@ -8,6 +8,7 @@ the ``YYYYMMDD`` shard name into an integer.
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -127,6 +128,14 @@ FAILURE_MODES = StructType(
     ]
 )
 
+EXCHANGE_RATES = StructType(
+    [
+        StructField("currency", StringType()),
+        StructField("day", DateType()),
+        StructField("rate_to_usd", DecimalType(14, 8)),
+    ]
+)
+
 #: Input tables by name, as laid out in a table folder (``<folder>/<name>.parquet``).
 TABLES = {
     "tracker_events": TRACKER_EVENTS,
@@ -136,6 +145,7 @@ TABLES = {
     "purchase_seed": PURCHASE_SEED,
     "web_properties": WEB_PROPERTIES,
     "failure_modes": FAILURE_MODES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 STAGED_PURCHASES = StructType(

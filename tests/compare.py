@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("tracker_events", "shop_orders", "order_updates", "deliveries", "purchase_seed", "web_properties", "failure_modes")
+TABLES = ("tracker_events", "shop_orders", "order_updates", "deliveries", "purchase_seed", "web_properties", "failure_modes", "exchange_rates")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
