@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from reckon import schemas
 from reckon.functions.timeparse import epoch_day, iso_utc_seconds
@@ -169,15 +169,22 @@ def reconcile_stream(purchases: DataFrame, orders: DataFrame, seconds: int = 300
     return classify_integrity(tag_join_bucket(joined))
 
 
+STATUS_COUNTS = ("rows", "verified", "fm01", "fm03", "fm05")
+DAILY_COUNTS = "day date, " + ", ".join(f"{c} long" for c in STATUS_COUNTS)
+
+
 def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Maintain per-day status counts and shares from a live reconciliation feed.
+    """Maintain per-day status counts from a live reconciliation feed.
 
-    Each micro-batch writes its own per-day counts under ``<table>/batches``,
-    keyed by batch id (a replayed batch rewrites the same keys, so nothing is
-    counted twice), then rewrites ``<table>/daily`` from all batch counts.
+    Each micro-batch adds its counts to the totals of the batch before and
+    writes them as a version of its own, one small file with a row per day.
+    Its cost does not grow with the number of batches, a replayed batch writes
+    the same version again, and readers see a version whole or not at all.
     """
+    spark = classified.sparkSession
+    spark.createDataFrame([], DAILY_COUNTS).write.mode("ignore").parquet(f"{table}/batch_id=-1")
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         s = F.col("integrity_status")
         t = F.coalesce(F.col("ga4_event_timestamp_utc"), F.col("shopify_timestamp"))
         counts = (
@@ -191,14 +198,9 @@ def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger
                 F.count_if(s == F.lit(FM05)).alias("fm05"),
             )
         )
-        counts.write.mode("overwrite").parquet(f"{table}/batches/batch_id={batch_id}")
-        every = spark.read.schema(counts.schema.add("batch_id", LongType())).parquet(f"{table}/batches")
-        daily = every.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("rows", "verified", "fm01", "fm03", "fm05")])
-        daily = daily.select(
-            "day", "rows", "verified", "fm01", "fm03", "fm05",
-            *[percent(F.col(c), F.col("rows")).alias(f"{c}_pct") for c in ("fm01", "fm03", "fm05")],
-        )
-        daily.write.mode("overwrite").parquet(f"{table}/daily")
+        before = batch.sparkSession.read.schema(DAILY_COUNTS).parquet(f"{table}/batch_id={batch_id - 1}")
+        totals = before.unionByName(counts).groupBy("day").agg(*[F.sum(c).alias(c) for c in STATUS_COUNTS])
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     writer = classified.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     if trigger.get("processing_time"):
@@ -209,7 +211,12 @@ def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger
 
 
 def read_daily_leak_rate(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/daily")
+    """Status counts and shares per day, as of the last micro-batch that ``leak_rate_sink`` finished."""
+    versions = spark.read.schema(f"{DAILY_COUNTS}, batch_id long").parquet(table)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(newest)).select(
+        "day", *STATUS_COUNTS, *[percent(F.col(c), F.col("rows")).alias(f"{c}_pct") for c in STATUS_COUNTS[2:]]
+    )
 
 
 def reconcile_sink(classified: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
