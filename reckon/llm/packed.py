@@ -3,7 +3,8 @@
 A row holds an owner and, for each column, the raw values of many items.  An
 exchange by owner then moves few, large rows, and the owner's task works on
 whole arrays.  Columns that mostly ascend are stored as differences, which
-compress to almost nothing.
+compress to almost nothing.  Items of differing length are given as bytes
+objects and arrive as one array of all their bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ ITEMS = 1_000_000
 
 
 def _pack(name: str, values: np.ndarray) -> bytes:
+    if values.dtype == object:
+        return b"".join(values)
     return np.diff(values, prepend=values.dtype.type(0)).tobytes() if name in ASCENDING else values.tobytes()
 
 

@@ -7,8 +7,10 @@ would move several times the corpus.  So two exchanges share the work:
 1. The smallest hash among the short runs inside a string is its anchor.
    About one byte in forty starts an anchor.  Only anchors are exchanged, to
    find those that occur more than once.
-2. Only strings with a repeated anchor can repeat.  Their fingerprints meet in
-   the task that owns the anchor, which keeps the earliest of equal ones.
+2. Only strings with a repeated anchor can repeat.  They meet in the task that
+   owns the anchor, which keeps the earliest of equal ones.  Strings that start
+   one after the other travel as one stretch of text: that takes less room than
+   a fingerprint for each, and the owner computes those in full, 64 bits wide.
 
 A text that equals an earlier one as a whole is settled at once, without
 looking at its strings.  Texts travel compressed, all other items in packed rows.  Tasks settle what
@@ -164,9 +166,10 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
     ``texts`` has doc_id and text, without nulls.  Both columns hold little-endian unsigned 32-bit numbers, ends exclusive.
     """
     owners = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"anchors": np.uint64, "prints": np.uint32, "docs": np.int64, "places": np.uint32}
+    kinds = {"owners": np.uint32, "prints": np.uint64, "docs": np.int64, "places": np.uint32, "at": np.uint32}
+    stretches = {"docs": np.int64, "places": np.uint32, "sizes": np.uint32, "letters": np.uint8}
     ranges = {"docs": np.int64, "begins": np.uint32, "ends": np.uint32}
-    names = [*kinds, *list(ranges)[1:]]
+    names = [*stretches, *list(ranges)[1:]]
     marked = repeated_anchors(texts, owners, length, seed).withColumnRenamed("doc_id", "of")
     copies = whole_copies(texts, length).select(F.col("doc_id").alias("copy"))
     marked = marked.join(copies, F.col("of") == F.col("copy"), "left_anti")
@@ -174,7 +177,7 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
 
     def later(whole):
         """Whether an equal string starts earlier among the given ones."""
-        same = scrambled(whole["anchors"] + whole["prints"])
+        same = whole["prints"]
         order = np.argsort(same)
         starts = np.flatnonzero(np.append(True, same[order][1:] != same[order][:-1]))
         sizes = np.diff(np.append(starts, len(same)))
@@ -197,15 +200,43 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
         packed = {"docs": docs[begins], "begins": places[begins], "ends": places[last] + np.uint32(1)}
         return dealt(packed["docs"] % owners, np.arange(len(begins)), packed, columns)
 
-    def sent_on(found):
+    def stretched(whole, text, chosen):
+        """The chosen strings, which start at ``at`` in ``text``, as stretches dealt to the owners of their anchors."""
+        at, owner = whole["at"][chosen], whole["owners"][chosen]
+        begins = np.flatnonzero(np.append(True, (at[1:] != at[:-1] + np.uint32(1)) | (owner[1:] != owner[:-1]))[: len(at)])
+        sizes = np.diff(np.append(begins, len(at)))
+        letters = np.empty(len(begins), object)
+        letters[:] = [text[start : start + size + length - 1] for start, size in zip(at[begins].tolist(), sizes.tolist())]
+        first = chosen[begins]
+        packed = {"docs": whole["docs"][first], "places": whole["places"][first], "sizes": sizes.astype(np.uint32), "letters": letters}
+        return dealt(owner[begins], np.arange(len(begins)), packed, names)
+
+    def unstretched(whole):
+        """Fingerprint, document and place of every string that starts in a stretch."""
+        sizes = whole["sizes"].astype(np.int64)
+        before = np.cumsum(sizes) - sizes
+        count = np.arange(sizes.sum())
+        places = np.repeat(whole["places"] - before.astype(np.uint32), sizes) + count.astype(np.uint32)
+        # Each stretch before a string holds length - 1 letters more than strings.
+        count += np.repeat(np.arange(len(sizes)) * (length - 1), sizes)
+        prints = np.empty(len(count), np.uint64)
+        for start, data in _pieces(whole["letters"], length):
+            first, last = np.searchsorted(count, [start, start + PIECE])
+            prints[first:last] = run_hashes(data, length)[count[first:last] - start]
+        return {"prints": prints, "docs": np.repeat(whole["docs"], sizes), "places": places}
+
+    def sent_on(found, texts):
         whole = {name: np.concatenate(found[name]) for name in kinds}
         found.update({name: [] for name in kinds})
+        text = b"".join(texts)
+        texts.clear()
         repeated = later(whole)
         yield joined(whole, repeated, names)
-        yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, names)
+        yield stretched(whole, text, np.flatnonzero(~repeated))
 
     def read(batches):
         found, gathered = {name: [] for name in kinds}, 0
+        texts, n_letters = [], 0
         for batch in batches:
             sizes, data = batch["size"].to_pylist(), batch["data"]
             for doc_id, size, packed, anchors in zip(batch["doc_id"].to_pylist(), sizes, data, batch["anchors"]):
@@ -213,22 +244,28 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH, seed: int = SEED) -
                 for start, piece in _pieces(_restored(size, packed), length):
                     least = _anchors(piece, length, seed)[0]
                     at = wanted[np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)] == least
-                    found["anchors"].append(least[at])
-                    found["prints"].append(run_hashes(piece, length)[at].astype(np.uint32))
-                    found["places"].append((np.flatnonzero(at) + start).astype(np.uint32))
-                    found["docs"].append(np.full(int(at.sum()), doc_id, np.int64))
-                    gathered += len(found["docs"][-1])
-                    if gathered >= ITEMS:
-                        yield from sent_on(found)
-                        gathered = 0
+                    if not at.any():
+                        continue
+                    places = np.flatnonzero(at)
+                    found["owners"].append((least[at] % np.uint64(owners)).astype(np.uint32))
+                    found["prints"].append(run_hashes(piece, length)[at])
+                    found["places"].append((places + start).astype(np.uint32))
+                    found["docs"].append(np.full(len(places), doc_id, np.int64))
+                    found["at"].append((places + n_letters).astype(np.uint32))
+                    texts.append(piece)
+                    n_letters += len(piece)
+                    gathered += len(places)
+                    if gathered >= ITEMS or n_letters >= 8 * ITEMS:
+                        yield from sent_on(found, texts)
+                        gathered = n_letters = 0
         if gathered:
-            yield from sent_on(found)
+            yield from sent_on(found, texts)
 
     def settle(batches):
         for rows in owned(batches):
             for row in rows:
                 yield row.filter(pc.is_valid(row["begins"])).select(["owner", *ranges])
-            whole = received([row.filter(pc.is_null(row["begins"])) for row in rows], kinds)
+            whole = unstretched(received([row.filter(pc.is_null(row["begins"])) for row in rows], stretches))
             if len(whole["docs"]):
                 yield joined(whole, later(whole), list(ranges))
 

@@ -97,6 +97,12 @@ def test_strings(spark, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).digest()) for r in found} == expected
 
 
+def test_different_strings_around_one_run_stay(spark):
+    # Made-up texts: they share an anchor, and their fingerprints agree in the low 32 bits only.
+    docs = frame(spark, [(i, f"kkhwykmtsexyciotswylwvdq{number:>76}", None) for i, number in enumerate((94815, 176420))])
+    assert [r.n_removed for r in strings.remove_strings(docs.coalesce(1)).collect()] == [0, 0]
+
+
 def test_empty_tables_and_rows_without_id(spark):
     nothing = frame(spark, [])
     unnamed = frame(spark, [(None, "a text " * 30, None), (None, None, None), (3, "a text " * 30, None)])
