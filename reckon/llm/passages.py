@@ -23,34 +23,29 @@ from pyspark.sql import functions as F
 
 from reckon.llm.packed import ITEMS, dealt, owned, received
 from reckon.llm.texts import whole_text
-from reckon.llm.words import scrambled, window_hashes, word_hashes
+from reckon.llm.words import window_hashes, word_hashes
 
 WINDOW = 13
 SEED = 4
 
 
-def least_in_window(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest of every ``width`` consecutive values and the place of its first occurrence."""
-    windows = np.lib.stride_tricks.sliding_window_view(values, width)
-    at = windows.argmin(axis=1)
-    return windows[np.arange(len(at)), at], at + np.arange(len(at))
+def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    return np.lib.stride_tricks.sliding_window_view(values, width).min(axis=1)
 
 
 def _anchored(text: str, window: int, seed: int):
-    """For every window of a text: its anchor's hash, the anchor's distance, and a fingerprint."""
+    """For every window of a text: its anchor's hash and its own."""
     words = word_hashes(text.encode("utf-8", "surrogatepass"))
     if len(words) < window:
         return None
-    anchors, at = least_in_window(window_hashes(words, seed), window - seed + 1)
-    prints = window_hashes(words, window).astype(np.uint32)
-    return anchors, (at - np.arange(len(at))).astype(np.uint8), prints
+    return least_in_window(window_hashes(words, seed), window - seed + 1), window_hashes(words, window)
 
 
-def _not_first(anchors, distances, prints, docs):
+def _not_first(prints, docs):
     """Whether a window's words also stand in a smaller doc_id among the given windows."""
-    same = scrambled(scrambled(anchors + distances) + prints)
-    order = np.argsort(same)
-    same, ordered = same[order], docs[order]
+    order = np.argsort(prints)
+    same, ordered = prints[order], docs[order]
     starts = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
     first = np.repeat(np.minimum.reduceat(ordered, starts), np.diff(np.append(starts, len(same))))
     repeated = np.zeros(len(docs), bool)
@@ -65,29 +60,32 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
     Windows travel packed, one row for each owner of anchors, and so do the
     verdicts on their way to the owner of the document.
     """
-    kinds = {"anchors": np.uint64, "distances": np.uint8, "prints": np.uint32, "docs": np.int64, "places": np.uint32}
+    kinds = {"prints": np.uint64, "docs": np.int64, "places": np.uint32}
     windows, verdicts = list(kinds), ["docs", "places"]
     owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def judged(whole):
-        return _not_first(whole["anchors"], whole["distances"], whole["prints"], whole["docs"])
+        return _not_first(whole["prints"], whole["docs"])
 
     def sent_on(found):
-        whole = {name: np.concatenate(found[name]) for name in windows}
-        found.update({name: [] for name in windows})
+        whole = {name: np.concatenate(values) for name, values in found.items()}
+        found.update({name: [] for name in found})
         repeated = judged(whole)
         yield dealt(whole["docs"] % owners, np.flatnonzero(repeated), {name: whole[name] for name in verdicts}, windows)
-        yield dealt(whole["anchors"] % np.uint64(owners), np.flatnonzero(~repeated), whole, windows)
+        yield dealt(whole["owners"], np.flatnonzero(~repeated), whole, windows)
 
     def read(batches):
-        found, gathered = {name: [] for name in windows}, 0
+        found, gathered = {name: [] for name in ("owners", *windows)}, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if (own := _anchored(text.as_py(), window, seed)) is None:
                     continue
-                count = len(own[0])
-                for name, values in zip(windows, (*own, np.full(count, doc_id), np.arange(count))):
-                    found[name].append(values.astype(kinds[name]))
+                anchors, prints = own
+                count = len(prints)
+                found["owners"].append((anchors % np.uint64(owners)).astype(np.uint32))
+                found["prints"].append(prints)
+                found["docs"].append(np.full(count, doc_id, np.int64))
+                found["places"].append(np.arange(count, dtype=np.uint32))
                 gathered += count
                 if gathered >= ITEMS:
                     yield from sent_on(found)
@@ -98,8 +96,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
     def settle(batches):
         for rows in owned(batches):
             for row in rows:
-                yield row.filter(pc.is_null(row["anchors"])).select(["owner", *verdicts])
-            whole = received([row.filter(pc.is_valid(row["anchors"])) for row in rows], kinds)
+                yield row.filter(pc.is_null(row["prints"])).select(["owner", *verdicts])
+            whole = received([row.filter(pc.is_valid(row["prints"])) for row in rows], kinds)
             if len(whole["docs"]):
                 yield dealt(whole["docs"] % owners, np.flatnonzero(judged(whole)), whole, verdicts)
 

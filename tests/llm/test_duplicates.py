@@ -83,6 +83,13 @@ def test_passages(spark, rows):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_different_passages_around_one_run_stay(spark):
+    # Made-up texts: they share an anchor, and their hashes agree in the low 32 bits only.
+    same = "one two three four five six seven eight nine ten eleven twelve"
+    docs = frame(spark, [(i, f"{same} {number}", None) for i, number in enumerate((137780, 157534))])
+    assert [r.n_removed for r in passages.remove_passages(docs.coalesce(1)).collect()] == [0, 0]
+
+
 def test_strings(spark, rows):
     seen, expected = set(), {}
     for doc_id, text, _ in rows:
