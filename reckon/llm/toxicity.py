@@ -40,8 +40,9 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 3000, passes: int = 2) -> ToxicityModel:
     """Learn from the texts whose ``labels`` row has a ``toxic`` of 0 or 1 and for which ``learn`` holds.
 
-    At most ``per_label`` texts of each label are used.  With texts of one
-    label only, or none, every text scores the share of toxic ones among them (0 without any).
+    At most ``per_label`` texts of each label are used.  The bias is set to the
+    odds of the labels among all of them, so scores do not depend on how many
+    were left out.  With texts of one label only, or none, every text scores the share of toxic ones among them (0 without any).
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).filter(learn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labelled_sample(known.withColumn("text", F.lit("")), "toxic", per_label).select("doc_id", "order", "toxic")
@@ -66,9 +67,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 3000
     place = np.cumsum(common) - 1
     examples = [(place[s := slots[common[slots]]], ratio[s], label) for slots, label in zip(sets, toxic)]
     weights, bias = fit_ftrl(examples, int(common.sum()), 2, passes, rate=0.1, l1=3.0, l2=1.0)
+    totals = dict(docs.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect())
+    shift = np.log(totals[1] / totals[0]) - np.log(toxic.sum() / (1 - toxic).sum())
     table = np.zeros(1 << BITS, np.float32)
     table[common] = ratio[common] * (weights[:, 1] - weights[:, 0])
-    return ToxicityModel(table, float(bias[1] - bias[0]))
+    return ToxicityModel(table, float(bias[1] - bias[0] + shift))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

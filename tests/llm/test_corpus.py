@@ -51,6 +51,13 @@ def test_toxicity_of_held_out_texts(docs):
     assert toxicity.score_texts(docs, one_label).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_toxicity_follows_the_odds_of_all_labels(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("the same made-up text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels, F.lit(True), per_label=20)
+    assert 0.03 < model.score("the same made-up text") < 0.25
+
+
 def test_quality_measurements(spark):
     text = "a b c d a b c\n##\na b c\na b c\n\n"
     rows = spark.createDataFrame([(1, text), (2, None), (3, "x " * 3000)], "doc_id long, text string")
