@@ -50,8 +50,8 @@ def measure(docs: DataFrame) -> DataFrame:
     n_repeat_words, the words inside a window of three words that occurs twice
     or more in the text.  A null or empty text measures 0 throughout.
 
-    Windows are compared by a 64-bit hash.  Hash and position share a number,
-    so that one sort puts equal windows side by side in reading order.
+    Windows are compared by a 64-bit hash.  They are sorted by hash and position,
+    which puts equal windows side by side in reading order.
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, SPACES, "")) > 0)
@@ -67,23 +67,21 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.length(F.bin(F.size("words"))).alias("place_bits"),
     )
     measures = ("doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")
     hashed = counted.select(
-        *measures, "place_bits",
+        *measures,
         F.expr(
             f"""sort_array(transform(slice(words, 1, greatest(size(words) - {WINDOW - 1}, 0)), (word, i) ->
-                shiftleft(xxhash64(word, get(words, i + 1), get(words, i + 2)), place_bits) | i))"""
+                named_struct('hash', xxhash64(word, get(words, i + 1), get(words, i + 2)), 'place', cast(i as bigint))))"""
         ).alias("windows"),
     )
     repeated = hashed.select(
         *measures,
         F.expr(
             """sort_array(transform(filter(windows, (x, i) ->
-                    shiftright(x, place_bits) = shiftright(get(windows, i - 1), place_bits)
-                    or shiftright(x, place_bits) = shiftright(get(windows, i + 1), place_bits)),
-                x -> x & (shiftleft(1L, place_bits) - 1)))"""
+                    x.hash = get(windows, i - 1).hash or x.hash = get(windows, i + 1).hash),
+                x -> x.place))"""
         ).alias("starts"),
     )
     return repeated.select(

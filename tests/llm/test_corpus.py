@@ -70,6 +70,13 @@ def test_quality_measurements(spark):
     assert effects == {"too_few_words": (2, 1), "repeated_phrases": (2, 1)}
 
 
+def test_long_text_without_repeats(spark):
+    # Made-up words: the hashes of "a b 4476532" and "a b 22306731" agree in the low 46 bits only.
+    words = [f"w{i}" for i in range(140_000)] + ["a", "b", "4476532", "between", "a", "b", "22306731"]
+    rows = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert quality.measure(rows).first().n_repeat_words == 0
+
+
 def test_mix_meets_its_targets(spark, docs):
     mixed = mixing.mix(docs, Workspace(spark, "test"))
     rows = mixed.collect()
