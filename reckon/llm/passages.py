@@ -1,10 +1,9 @@
-"""Removing passages that an earlier document has, by seed and extend.
+"""Removing passages that an earlier document has.
 
 Of the short word runs inside every window of ``WINDOW`` words, the one with
 the smallest hash is the window's anchor (winnowing), so equal windows have
-equal anchors at the same place.  Documents are joined on their anchors: all
-stretches around one anchor meet in one task.  There the match is extended
-both ways, window by window, from fingerprints that travel with the anchor.
+equal anchors.  The anchor chooses the task in which a window is compared with
+others, by a 64-bit hash of its words, so neighbouring windows travel together.
 Runs of matching windows are the maximal repeats that are removed.
 
 A task that reads documents first settles windows that repeat among its own
