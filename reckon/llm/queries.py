@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import bpe, exact, language, mixing, near, passages, quality, records, strings, toxicity
+from reckon.llm import bpe, exact, importance, language, licenses, mixing, near, passages, quality, records, strings, toxicity
 from reckon.session import Workspace
 
 
@@ -106,3 +106,16 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document lie in strings that occur earlier, and a digest of the rest."""
     cut = strings.remove_strings(documents(spark, folder))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn for their likeness to the benchmark texts, with every document's score."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    scored = importance.resample(documents(spark, folder), target, Workspace(spark, "target_draw"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    found = licenses.scan_licenses(documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
