@@ -50,6 +50,9 @@ def word_hashes(data: bytes) -> np.ndarray:
         ends = np.append(starts[1:], len(letters))
         place = np.arange(starts[0], len(letters)) - np.repeat(starts, ends - starts)
         terms = _LETTER[letters[starts[0] :]] * _POWER[place & (_SPAN - 1)]
+        if len(far := np.flatnonzero(place >= _SPAN)):
+            # The factors start anew after _SPAN bytes, so each further span of a word has its own besides.
+            terms[far] *= scrambled((place[far] // _SPAN).astype(np.uint64)) | np.uint64(1)
         found.append(np.add.reduceat(terms, starts - starts[0]))
     return scrambled(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 

@@ -118,3 +118,47 @@ def test_empty_tables_and_rows_without_id(spark):
         assert near.group_near_copies(docs, Workspace(spark, "test")).count() == size
         assert passages.remove_passages(docs).count() == size
         assert strings.remove_strings(docs).count() == size
+
+
+def test_near_copies_decide_by_row(spark):
+    """A text of its own stays although its doc_id repeats a copy's; long words that differ are told apart."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcde", k=6)) for _ in range(400)]
+    base, own = " ".join(words[:100]), " ".join(words[100:200])
+    long = "a" + "x" * 65_535 + "b"
+    rows = [
+        (1, base), (2, base + " end"), (2, own), (2, own), (3, None), (3, None), (None, base), (None, " ".join(words[200:300])),
+        (4, long), (5, long[::-1]), (6, own + " one"), (6, own + " two"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near.group_near_copies(docs, Workspace(spark, "test")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False), (2, 2, True), (2, 2, True), (3, 3, True), (3, 3, True),
+        (4, 4, True), (5, 5, True), (6, 2, False), (6, 2, False),
+    ]
+    kept = [tuple(r) for r in near.drop_near_copies(docs, Workspace(spark, "test")).collect()]
+    assert sorted(kept, key=str) == sorted([rows[i] for i in (0, 2, 3, 4, 5, 7, 8, 9)], key=str)
+
+
+def test_near_copies_of_a_hidden_original(spark):
+    """Many texts that each differ a little from one that is missing: every link is found, as by comparing all."""
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(2000)]
+    base = words[:150]
+    texts = []
+    for _ in range(120):
+        changed = list(base)
+        for place in draw.sample(range(150), draw.randint(1, 9)):
+            changed[place] = draw.choice(words)
+        texts.append(changed)
+    sets = [{tuple(text[i : i + 5]) for i in range(146)} for text in texts]
+    group = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = near.group_near_copies(docs, Workspace(spark, "test")).collect()
+    assert len(set(group)) > 5
+    assert [r.component_id for r in sorted(found)] == group
