@@ -103,32 +103,57 @@ def _outer_match(events: DataFrame, orders: DataFrame, seconds: int | None) -> D
     """Full outer match of renamed event and order rows on the id, optionally within ±``seconds``.
 
     Every event with its orders, or none, comes from a left join.  The orders
-    without an event come from an anti-join against reduced events: distinct
-    ids, or with a band the earliest and latest event of each id in every
-    period as long as the band.  An order has an event in the band exactly if
-    some period's latest event is not too early and its earliest not too late.
+    without an event come from an anti-join against reduced events.
     """
+    if seconds is not None:
+        return _outer_match_within(events, orders, seconds)
     key = F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")
-    cond, id_col = key, F.col("ga4_transaction_id")
-    keyed = events.where(id_col.isNotNull())
-    if seconds is None:
-        reduced = keyed.select("ga4_transaction_id").distinct()
-        met = key
-    else:
-        cond = key & within_seconds(seconds)
-        time = F.col("event_timestamp_utc")
-        period = F.floor(F.unix_micros(time) / F.lit((seconds + 1) * 1_000_000))
-        reduced = keyed.groupBy("ga4_transaction_id", period.alias("_period")).agg(
-            F.min(time).alias("_earliest"), F.max(time).alias("_latest")
-        )
-        limit = F.expr(f"INTERVAL {seconds + 1} SECONDS")
-        created = F.col("o.shopify_created_at_utc")
-        met = key & (F.col("e._latest") > created - limit) & (F.col("e._earliest") < created + limit)
-    with_events = events.alias("e").join(orders.alias("o"), cond, "left").select("e.*", "o.*")
-    orders_only = orders.alias("o").join(reduced.alias("e"), met, "left_anti")
+    with_events = events.alias("e").join(orders.alias("o"), key, "left").select("e.*", "o.*")
+    ids = events.where(F.col("ga4_transaction_id").isNotNull()).select("ga4_transaction_id").distinct()
+    orders_only = orders.alias("o").join(ids.alias("e"), key, "left_anti")
     return with_events.unionByName(orders_only.select(*_nulls(events), *[F.col(c) for c in orders.columns]))
 
 
+def _period(time: str, seconds: int) -> Column:
+    """Number of the period, slightly longer than the band, that a time lies in."""
+    return F.floor(F.unix_micros(F.col(time)) / F.lit((seconds + 1) * 1_000_000))
+
+
+def _near(period: Column) -> Column:
+    """The periods whose times can lie in one band with a time of ``period``, one row each."""
+    return F.explode_outer(F.when(period.isNotNull(), F.array(period - 1, period, period + 1)))
+
+
+def _outer_match_within(events: DataFrame, orders: DataFrame, seconds: int) -> DataFrame:
+    """The full outer match of pairs at most ``seconds`` apart.
+
+    Both joins have the time period in their key, so an id that fires all the
+    time is spread over its periods, and an event meets only orders near it.
+    Each order stands in three periods, of which an event has one.  For the
+    orders without an event, the earliest and latest event of every id and
+    period stand in three: some period's latest event must not be too early
+    and its earliest not too late.
+    """
+    same = (F.col("e.ga4_transaction_id") == F.col("o.shopify_order_id")) & (F.col("e._period") == F.col("o._period"))
+    placed = events.withColumn("_period", _period("event_timestamp_utc", seconds))
+    copied = orders.where(F.col("shopify_created_at_utc").isNotNull()).withColumn("_period", _near(_period("shopify_created_at_utc", seconds)))
+    with_events = placed.alias("e").join(copied.alias("o"), same & within_seconds(seconds), "left")
+
+    time, created = F.col("event_timestamp_utc"), F.col("o.shopify_created_at_utc")
+    reduced = (
+        placed.where(F.col("ga4_transaction_id").isNotNull() & time.isNotNull())
+        .groupBy("ga4_transaction_id", F.col("_period").alias("_own"))
+        .agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
+        .withColumn("_period", _near(F.col("_own")))
+    )
+    limit = F.expr(f"INTERVAL {seconds + 1} SECONDS")
+    met = same & (F.col("e._latest") > created - limit) & (F.col("e._earliest") < created + limit)
+    orders_only = orders.withColumn("_period", _period("shopify_created_at_utc", seconds)).alias("o").join(reduced.alias("e"), met, "left_anti")
+    return with_events.select("e.*", "o.*").drop("_period").unionByName(
+        orders_only.select(*_nulls(events), *[F.col(c) for c in orders.columns])
+    )
+
+
 def tag_join_bucket(joined: DataFrame) -> DataFrame:
     """``both``, ``ga4_only``, ``shopify_only`` or ``neither`` by which keys are non-NULL."""
     g = F.col("ga4_transaction_id").isNotNull()

@@ -63,6 +63,7 @@ BATCH_QUERIES = {
     "live_purchase_staging": q.live_purchase_staging,
     "live_delivery_dedupe": q.live_delivery_dedupe,
     "live_delivery_routing": q.live_delivery_routing,
+    "intraday_daily_merge": q.intraday_daily_merge,
     "order_update_conflicts": q.order_update_conflicts,
     "repeated_param_keys": q.repeated_param_keys,
     "currency_normalized_channel_health": q.currency_normalized_channel_health,

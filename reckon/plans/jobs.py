@@ -1,7 +1,8 @@
 """Batch jobs that read, materialise and publish, as a data team schedules them.
 
-Each job takes input paths and a :class:`reckon.session.Workspace` for the
-tables it writes.  Written tables are read back before the next step, which
+Each job takes input paths and a place for the tables it writes: a
+:class:`reckon.session.Workspace` of this run, or :class:`reckon.session.PublishedTables`,
+whose tables each run replaces.  Written tables are read back before the next step, which
 cuts the lineage (a lost executor recomputes from the stored table, not from
 the raw events) and lets several reports share one stored join.
 """
@@ -18,7 +19,7 @@ from reckon import schemas
 from reckon.operators import detect, faults, ledger as ledger_ops, reports
 from reckon.operators.reconcile import classify_integrity, reconcile
 from reckon.operators.staging import STAGED_COLUMNS, clean_seed, stage_purchases
-from reckon.session import Workspace, checkpointed
+from reckon.session import PublishedTables, Workspace, checkpointed
 from reckon.sources import tables
 
 
@@ -26,13 +27,13 @@ def channel_reconciliation(
     spark: SparkSession,
     events_path: str,
     orders_path: str,
-    ws: Workspace,
+    ws: Workspace | PublishedTables,
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
     """Stage purchases, reconcile with the ledger, label rows and report per channel.
 
-    Writes ``staged_purchases`` and ``reconciled`` (each replacing this run's
+    Writes ``staged_purchases`` and ``reconciled`` (each replacing its
     previous version), publishes the row-level and channel reports as
     temporary views, and returns the channel report.
     """
@@ -142,7 +143,7 @@ def order_ingest(spark: SparkSession, orders_path: str, ws: Workspace) -> DataFr
     return good.unionByName(bad)
 
 
-def ledger_upsert(spark: SparkSession, orders_path: str, updates_path: str, ws: Workspace) -> DataFrame:
+def ledger_upsert(spark: SparkSession, orders_path: str, updates_path: str, ws: Workspace | PublishedTables) -> DataFrame:
     """Merge later status changes into the ledger and write it, replacing the previous version."""
     orders = spark.read.schema(schemas.SHOP_ORDERS).parquet(orders_path)
     updates = spark.read.schema(schemas.ORDER_UPDATES).parquet(updates_path)

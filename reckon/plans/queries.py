@@ -2,8 +2,9 @@
 
 Each function takes a Spark session and the folder holding the input tables
 and returns the query's result as a DataFrame.  Functions that materialise
-tables write them into a fresh :class:`reckon.session.Workspace` below the
-session's ``spark.checkpoint.dir``.
+tables write them below the session's ``spark.checkpoint.dir``: steps of a run into a
+fresh :class:`reckon.session.Workspace`, results that each run replaces into
+:class:`reckon.session.PublishedTables`.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from reckon import schemas
 from reckon.operators import attribution, detect, faults, ledger as ledger_ops, reports, routing, staging, tracking
 from reckon.operators.reconcile import classify_integrity, reconcile, reconcile_within
 from reckon.plans import jobs
-from reckon.session import Workspace, checkpointed, use_utc
+from reckon.session import PublishedTables, Workspace, checkpointed, use_utc
 from reckon.sources import tables
 
 REFERRER = {"page_referrer": ("page_referrer", "string_value")}
@@ -74,7 +75,7 @@ def _seed(spark, folder) -> DataFrame:
 def channel_reconciliation_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per-channel revenue reported by purchase events against revenue of orders later reversed (writes staged and joined tables, publishes views)."""
     use_utc(spark)
-    ws = Workspace(spark, "channel_reconciliation")
+    ws = PublishedTables(spark, "channel_reconciliation")
     return jobs.channel_reconciliation(spark, _t(folder, "tracker_events"), _t(folder, "shop_orders"), ws)
 
 
@@ -379,7 +380,8 @@ def incremental_shard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     staged_path = ws.path("staged_purchases")
     # Stored by date, so that refreshing a shard reads that shard alone.
     events_path = ws.path("events")
-    _events(spark, folder).write.partitionBy("event_date").parquet(events_path)
+    # Rows of a date meet in few tasks first, so a date has few files; large dates are split.
+    _events(spark, folder).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(events_path)
     stored = tables.scan_events(spark, events_path)
     dates = sorted(r["event_date"] for r in stored.select("event_date").distinct().collect())
     spark.createDataFrame([], schemas.STAGED_PURCHASES).write.partitionBy("event_date").parquet(staged_path)
@@ -398,7 +400,7 @@ def order_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with each order's latest status change applied, written as a new table."""
     use_utc(spark)
-    return jobs.ledger_upsert(spark, _t(folder, "shop_orders"), _t(folder, "order_updates"), Workspace(spark, "ledger_upsert"))
+    return jobs.ledger_upsert(spark, _t(folder, "shop_orders"), _t(folder, "order_updates"), PublishedTables(spark, "ledger_upsert"))
 
 
 def ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,7 +508,7 @@ def conversion_adjustment_feed(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     routed = routing.route_by_consent(_deduped_deliveries(spark, folder))
     adjustments = tracking.conversion_adjustments(routed, _updated_orders(spark, folder))
-    return Workspace(spark, "conversion_adjustments").write(adjustments, "adjustments")
+    return PublishedTables(spark, "conversion_adjustments").write(adjustments, "adjustments")
 
 
 def shape_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,6 +562,18 @@ def live_delivery_routing(spark: SparkSession, folder: str) -> DataFrame:
     return routed.select(*routing.ROUTED_COLUMNS)
 
 
+def intraday_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of the live feed, each replaced by its row in the final daily shards once that has come."""
+    from reckon.streaming import run_to_completion
+    from reckon.streaming.merge import merge_sink, read_merged
+
+    use_utc(spark)
+    ws = Workspace(spark, "intraday_daily_merge")
+    live, daily = _stream(spark, folder, "deliveries"), _stream(spark, folder, "tracker_events")
+    run_to_completion(merge_sink(live, daily, ws.path("purchases"), ws.path("checkpoint")))
+    return read_merged(spark, ws.path("purchases"))
+
+
 # -- data-quality monitors --------------------------------------------------------------------
 
 def suppression_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ cluster names in ``spark.checkpoint.dir``.  On a cluster that folder is shared
 storage, so a written table survives the loss of any executor and cuts the
 lineage of long plans.  Each run writes into a fresh folder of its own and
 never removes anything it did not create in the same run.
+
+Tables that outlive a run have a name: :class:`PublishedTables` replaces them
+as a whole, so readers always find exactly one current version.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,3 +80,50 @@ class Workspace:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
         return self.spark.read.schema(df.schema).format(fmt).load(target).select(*df.columns)
+
+
+class PublishedTables:
+    """Named tables of a job, each run's version replacing the one before.
+
+    A version is written in full to a folder of its own before one small entry
+    in the table's log makes it current.  Readers look up the newest entry and
+    read that folder, so they see the old or the new table, never parts of
+    both, and a run that fails changes nothing.  Of versions published at the
+    same moment, all readers agree on one.  Earlier versions stay for readers
+    that still use them; ``superseded`` lists their folders for clean-up by age.
+    """
+
+    _ENTRY = "number long, version string"
+
+    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+        self.spark = spark
+        self.root = f"{(root or shared_dir(spark)).rstrip('/')}/reckon/published/{job}"
+
+    def _log(self, name: str) -> list[Row]:
+        """Published versions, the current one last."""
+        log = f"{self.root}/{name}/log"
+        self.spark.createDataFrame([], self._ENTRY).write.mode("ignore").json(f"{log}/start")
+        return sorted(self.spark.read.schema(self._ENTRY).json(f"{log}/*").collect())
+
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/versions/{version}"
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Publish ``df`` as the current version of table ``name`` and read that version back."""
+        version = uuid.uuid4().hex
+        df.write.parquet(self._folder(name, version))
+        number = max((entry["number"] for entry in self._log(name)), default=0) + 1
+        entry = self.spark.createDataFrame([(number, version)], self._ENTRY).coalesce(1)
+        entry.write.json(f"{self.root}/{name}/log/{version}")
+        return self.spark.read.schema(df.schema).parquet(self._folder(name, version))
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of table ``name``."""
+        published = self._log(name)
+        if not published:
+            raise LookupError(f"no version of {name} has been published below {self.root}")
+        return self.spark.read.parquet(self._folder(name, published[-1]["version"]))
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of the versions that newer ones have replaced, oldest first."""
+        return [self._folder(name, entry["version"]) for entry in self._log(name)[:-1]]

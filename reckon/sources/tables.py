@@ -78,9 +78,13 @@ def ledger_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed purchase CSV as text, stripping white space from column names."""
-    raw = spark.read.options(**_CSV_EXACT).option("inferSchema", "false").csv(path)
+def read_seed_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a headed purchase CSV as text, stripping white space from column names.
+
+    Values may hold line breaks, for which Spark must read each file in one
+    task.  Where none do, ``multiline=False`` lets many tasks share a large file.
+    """
+    raw = spark.read.options(**_CSV_EXACT).option("multiLine", multiline).csv(path)
     return raw.toDF(*[c.strip() for c in raw.columns])
 
 

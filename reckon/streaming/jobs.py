@@ -29,6 +29,7 @@ from reckon.operators.reconcile import (
 )
 from reckon.operators.routing import ROUTED_COLUMNS, route_by_consent
 from reckon.operators.staging import stage_purchases
+from reckon.streaming.versions import read_version, start_versions, write_version
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
@@ -178,11 +179,11 @@ def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger
 
     Each micro-batch adds its counts to the totals of the batch before and
     writes them as a version of its own, one small file with a row per day.
-    Its cost does not grow with the number of batches, a replayed batch writes
-    the same version again, and readers see a version whole or not at all.
+    Neither its cost nor the number of files grows with the number of batches,
+    a replayed batch writes the same version again, and readers see a version
+    whole or not at all.
     """
-    spark = classified.sparkSession
-    spark.createDataFrame([], DAILY_COUNTS).write.mode("ignore").parquet(f"{table}/batch_id=-1")
+    start_versions(classified.sparkSession, table, DAILY_COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = F.col("integrity_status")
@@ -198,9 +199,9 @@ def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger
                 F.count_if(s == F.lit(FM05)).alias("fm05"),
             )
         )
-        before = batch.sparkSession.read.schema(DAILY_COUNTS).parquet(f"{table}/batch_id={batch_id - 1}")
+        before = read_version(batch.sparkSession, table, DAILY_COUNTS, batch_id - 1)
         totals = before.unionByName(counts).groupBy("day").agg(*[F.sum(c).alias(c) for c in STATUS_COUNTS])
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_version(totals, table, batch_id)
 
     writer = classified.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     if trigger.get("processing_time"):
@@ -212,9 +213,7 @@ def leak_rate_sink(classified: DataFrame, table: str, checkpoint: str, **trigger
 
 def read_daily_leak_rate(spark: SparkSession, table: str) -> DataFrame:
     """Status counts and shares per day, as of the last micro-batch that ``leak_rate_sink`` finished."""
-    versions = spark.read.schema(f"{DAILY_COUNTS}, batch_id long").parquet(table)
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == F.lit(newest)).select(
+    return read_version(spark, table, DAILY_COUNTS).select(
         "day", *STATUS_COUNTS, *[percent(F.col(c), F.col("rows")).alias(f"{c}_pct") for c in STATUS_COUNTS[2:]]
     )
 

@@ -103,3 +103,41 @@ def test_hot_id_is_split_and_gives_the_rows_of_a_full_outer_join(spark, inputs):
         for r in outer.select(F.col("transaction_id").isNotNull(), F.col("order_id").isNotNull()).collect()
     )
     assert got == expected
+
+
+def test_band_join_spreads_one_id_over_its_periods(spark):
+    """An id on most rows is shared by many tasks, and pairs at the edges of the band and of periods are all found."""
+    import datetime as dt
+
+    from reckon.operators.reconcile import reconcile_within
+
+    start = dt.datetime(2025, 3, 1)
+    at = lambda seconds: None if seconds is None else start + dt.timedelta(seconds=seconds)
+    # Made-up times: one id every 97 s, some in fractions of a second, and rows without id or time.
+    events = [("hot", at(97 * i)) for i in range(300)] + [("cold", at(10)), ("cold", None), (None, at(5)), ("alone", at(0))]
+    orders = [("hot", at(1000.9 * i)) for i in range(30)] + [("cold", at(310.9)), ("cold", at(311)), ("cold", None), (None, at(5)), ("hot", at(-301))]
+    purchases = spark.createDataFrame(
+        [(i, t, None, None, None, None, None, None) for i, t in events],
+        "transaction_id string, event_timestamp_utc timestamp, ga4_revenue long, session_source string, session_medium string, "
+        "utm_source string, utm_medium string, utm_campaign string",
+    )
+    ledger = spark.createDataFrame(
+        [(i, t, None, None) for i, t in orders], "order_id string, created_at_utc timestamp, total_price decimal(18,2), financial_status string"
+    )
+    joined = reconcile_within(purchases, ledger, 300, mode="match")
+    near = lambda e, o: None not in (*e, *o) and e[0] == o[0] and abs((e[1] - o[1]).total_seconds()) < 301
+    expected = [(*e, *o) for e in events for o in orders if near(e, o)]
+    expected += [(*e, None, None) for e in events if not any(near(e, o) for o in orders)]
+    expected += [(None, None, *o) for o in orders if not any(near(e, o) for e in events)]
+    columns = ("ga4_transaction_id", "event_timestamp_utc", "shopify_order_id", "shopify_created_at_utc")
+    assert sorted(map(str, (tuple(r) for r in joined.select(*columns).collect()))) == sorted(map(str, expected))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = reconcile_within(purchases, ledger, 300, mode="match").where("join_bucket = 'both' and ga4_transaction_id = 'hot'")
+        sizes = [r["count"] for r in matched.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) >= 4 and max(sizes) < sum(sizes) / 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -3,13 +3,14 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reckon import schemas
 from reckon.operators.staging import stage_purchases
 from reckon.plans import jobs
-from reckon.session import Workspace
-from reckon.sources.tables import table_path
+from reckon.session import PublishedTables, Workspace
+from reckon.sources.tables import read_seed_csv, table_path, write_seed_csv
 from tests.compare import norm
 
 
@@ -116,3 +117,54 @@ def test_csv_round_trips_keep_microseconds_and_padding(spark, tmp_path):
     assert back.columns == ["transaction_id", "ga4_revenue", "event_date", "event_timestamp_utc"]
     got = {r.transaction_id for r in back.collect()}
     assert {"\tT1 ", "T2\n", " "} <= got
+
+
+def test_published_tables_have_one_current_version(spark, tmp_path):
+    """A second run replaces the table for all who look it up, and leaves earlier readers their version."""
+    first = PublishedTables(spark, "test_published", str(tmp_path))
+    with pytest.raises(LookupError):
+        first.read("report")
+    first.write(spark.range(5).toDF("n"), "report")
+    opened = first.read("report")
+    second = PublishedTables(spark, "test_published", str(tmp_path))
+    replaced = second.write(first.read("report").where("n > 2"), "report")
+    assert sorted(r.n for r in replaced.collect()) == [3, 4]
+    assert sorted(r.n for r in first.read("report").collect()) == [3, 4]
+    assert opened.count() == 5 and len(first.superseded("report")) == 1
+
+
+def test_failed_run_leaves_the_published_table(spark, tmp_path):
+    published = PublishedTables(spark, "test_failed", str(tmp_path))
+    published.write(spark.range(3).toDF("n"), "report")
+    with pytest.raises(Exception, match="made to fail"):
+        published.write(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("n")), "report")
+    assert published.read("report").count() == 3
+
+
+def test_scheduled_reports_replace_their_tables(spark, small_dir, tmp_path):
+    from reckon.plans import queries
+
+    for query, job, name in (
+        (queries.channel_reconciliation_batch, "channel_reconciliation", "reconciled"),
+        (queries.ledger_status_upsert, "ledger_upsert", "ledger"),
+        (queries.conversion_adjustment_feed, "conversion_adjustments", "adjustments"),
+    ):
+        published = PublishedTables(spark, job)
+        query(spark, small_dir)
+        before, versions = _bag(published.read(name)), len(published.superseded(name))
+        query(spark, small_dir)
+        assert _bag(published.read(name)) == before and len(published.superseded(name)) == versions + 1
+
+
+def test_seed_file_can_be_shared_by_tasks(spark, tmp_path):
+    path = str(tmp_path / "seed")
+    rows = spark.range(5000).selectExpr("string(id) as transaction_id", "repeat('7', 50) as ga4_revenue").coalesce(1)
+    write_seed_csv(rows, path)
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        shared, whole = read_seed_csv(spark, path, multiline=False), read_seed_csv(spark, path)
+        assert shared.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert _bag(shared) == _bag(whole) == _bag(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)

@@ -190,3 +190,59 @@ def test_live_leak_rate_resumes_without_double_counting(spark, small_dir, tmp_pa
     expected = leak_rate_by_period(classify_integrity(reconcile_within(stage_purchases(events), ledger, 300, "match")))
     got = read_daily_leak_rate(spark, table)
     assert _bag(got.select(*expected.columns)) == _bag(expected)
+
+
+# -- live purchases replaced by final ones ----------------------------------------------------
+
+_TAGS = "struct<source:string,medium:string,name:string>"
+_BAG = "array<struct<key:string,value:struct<string_value:string,int_value:bigint,double_value:double>>>"
+_EVENT = f"event_date string, event_timestamp long, event_name string, event_params {_BAG}, traffic_source {_TAGS}"
+
+
+def _purchase(order, micros, amount, date, source="made up"):
+    """A made-up purchase event."""
+    return date, micros, "purchase", [("transaction_id", (order, None, None)), ("value", (None, None, amount))], (source, None, None)
+
+
+def test_final_purchases_replace_live_ones(spark, tmp_path):
+    """Whatever arrives first, and across restarts, a purchase counts once and its final row wins."""
+    from reckon.streaming.merge import merge_sink, read_merged
+
+    day = 86_400_000_000
+    arrivals = [
+        # The live feed is first with A and B; a retry brings B again, one second apart is another purchase.
+        ("live", [_purchase(" A ", 5, 10.0, "19700101"), _purchase("B", day, 20.0, "19700102"), _purchase("B", day, 20.0, "19700102")]),
+        ("live", [_purchase("B", day + 1_000_000, 21.0, "19700102")]),
+        # The final shard brings A with another amount, and C before the live feed does.
+        ("daily", [_purchase("A", 5, 11.0, "19700102"), _purchase("C", 7, 30.0, "19700101"), _purchase(None, 8, 1.0, "19700101")]),
+        ("live", [_purchase("C", 7, 99.0, "19700101"), _purchase("A", 5, 10.0, "19700101")]),
+        ("live", []),
+        ("daily", [_purchase("B", day, 22.0, "19700102", "b"), _purchase("B", day, 22.0, "19700102", "a")]),
+    ]
+    for name in ("live", "daily"):
+        (tmp_path / name).mkdir()
+    seen = []
+    for number, (name, rows) in enumerate(arrivals):
+        spark.createDataFrame(rows, _EVENT).coalesce(1).write.parquet(str(tmp_path / name / f"part{number}"))
+        live, daily = (spark.readStream.schema(_EVENT).parquet(str(tmp_path / feed / "part*")) for feed in ("live", "daily"))
+        run_to_completion(merge_sink(live, daily, str(tmp_path / "table"), str(tmp_path / "checkpoint")))
+        found = read_merged(spark, str(tmp_path / "table")).collect()
+        seen.append(sorted((r.transaction_id, r.revenue, r.provisional) for r in found))
+    assert seen[0] == [("A", 10.0, True), ("B", 20.0, True)]
+    assert seen[1] == [("A", 10.0, True), ("B", 20.0, True), ("B", 21.0, True)]
+    assert seen[2] == [("A", 11.0, False), ("B", 20.0, True), ("B", 21.0, True), ("C", 30.0, False)]
+    assert seen[3] == seen[4] == seen[2]
+    assert seen[5] == [("A", 11.0, False), ("B", 21.0, True), ("B", 22.0, False), ("C", 30.0, False)]
+    assert {r.session_source for r in found if r.revenue == 22.0} == {"a"}
+
+
+def test_versions_take_turns(spark, tmp_path):
+    from reckon.streaming.versions import KEPT, read_version, start_versions, write_version
+
+    table = str(tmp_path / "table")
+    start_versions(spark, table, "n long")
+    assert read_version(spark, table, "n long").collect() == []
+    for batch in range(KEPT + 3):
+        write_version(read_version(spark, table, "n long", batch - 1).union(spark.range(batch, batch + 1)), table, batch)
+    assert sorted(r.n for r in read_version(spark, table, "n long").collect()) == list(range(KEPT + 3))
+    assert len(os.listdir(table)) == KEPT
