@@ -27,8 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckon.llm.packed import ITEMS, dealt, owned, received
+from reckon.llm.ranking import ranked
 from reckon.llm.texts import whole_text
 from reckon.llm.words import scrambled
+from reckon.session import Workspace
 
 LENGTH = 100
 SEED = 24
@@ -290,6 +292,17 @@ def _one(number: Column) -> Column:
     return F.concat(*[F.unhex(F.lpad(F.hex(byte), 2, "0")) for byte in bytes_up])
 
 
+def _remove_in_order(docs: DataFrame, length: int, seed: int) -> DataFrame:
+    """``remove_strings`` for documents whose ids repeat: it works on the numbers of their rows."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
+    rows = ranked(texts, Workspace(docs.sparkSession, "strings"), F.col("id"), F.col("text"))
+    rows = rows.withColumn("doc_id", F.when(F.col("id").isNotNull(), F.col("place")))
+    found = remove_strings(rows.select("doc_id", "text"), length, seed)
+    ids = rows.filter("id is not null").select("id", F.col("place").alias("of"))
+    named = found.join(ids, F.col("doc_id") == F.col("of"), "left")
+    return named.select(F.col("id").alias("doc_id"), *found.columns[1:])
+
+
 def remove_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 

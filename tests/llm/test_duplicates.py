@@ -162,3 +162,14 @@ def test_near_copies_of_a_hidden_original(spark):
     found = near.group_near_copies(docs, Workspace(spark, "test")).collect()
     assert len(set(group)) > 5
     assert [r.component_id for r in sorted(found)] == group
+
+
+def test_strings_of_repeated_ids(spark):
+    """Every row comes back, and of equal rows the first stays whole."""
+    long, other = "made up text number one " * 8, "quite another text, also made up. " * 6
+    rows = [(1, long), (1, long), (1, other), (2, other), (2, "short"), (None, long), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id or 0, r.n_bytes, r.n_bytes - len(r.kept) == r.n_removed, len(r.kept) > 0) for r in strings.remove_strings(docs).collect()))
+    assert [row[:2] for row in found] == sorted((i or 0, len(text or "")) for i, text in rows)
+    assert all(row[2] for row in found)
+    assert sum(row[3] for row in found) == 4
