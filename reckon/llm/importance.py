@@ -120,7 +120,8 @@ def resample(
     """
     gain = gains(bucket_counts(docs, longest, buckets), bucket_counts(target, longest, buckets))
     weighed = weigh(docs.select("doc_id", "text"), gain, longest).drop("text")
-    scored = weighed.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed))
+    # Written before it is sorted: finding the ranges for sorting would weigh every text once more.
+    scored = work.write(weighed.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)), "scored")
     eligible = (F.col("n_words") >= least_words) & F.col("score").isNotNull()
     found = ranked(
         scored.withColumn("eligible", eligible), work, F.desc("eligible"), F.desc("score"), F.asc("doc_id")
