@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reckon.functions.numeric import percent
 from reckon.functions.timeparse import iso_utc_seconds
+from reckon.operators.reconcile import is_reversed
 
 #: Financial statuses a raw order may carry, compared exactly.
 KNOWN_STATUSES = (
@@ -113,3 +115,47 @@ def update_conflicts(updates: DataFrame) -> DataFrame:
         )
         .where(F.size("statuses") > 1)
     )
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def reversal_maturity(orders: DataFrame, updates: DataFrame, max_days: int = 30) -> DataFrame:
+    """Per store and age of 1 to ``max_days`` days, the share of orders reversed by that age.
+
+    An order starts at its earliest valid creation time; orders without one, or exported as reversed already, are
+    left out.  At each age only orders count that are at least as old at the last update.  Orders are first counted
+    by the ages at which they stop being observed and are reversed, so only those few counts are spread over all ages.
+    """
+    started = (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("property_id", "order_id")
+        .agg(F.unix_micros(F.min(iso_utc_seconds("created_at"))).alias("start"), F.bool_or(is_reversed()).alias("exported_reversed"))
+        .where(F.col("start").isNotNull() & ~F.col("exported_reversed"))
+    )
+    reversals = (
+        updates.where(is_reversed())
+        .groupBy(F.col("order_id").alias("reversed_id"))
+        .agg(F.unix_micros(F.min("updated_at")).alias("reversed_at"))
+    )
+    end = updates.agg(F.unix_micros(F.max("updated_at"))).scalar()
+    observed_for = F.floor((end - F.col("start")) / F.lit(DAY_MICROS))
+    reversed_after = F.ceil((F.col("reversed_at") - F.col("start")) / F.lit(DAY_MICROS))
+    counted = (
+        started.join(reversals, F.col("order_id") == F.col("reversed_id"), "left")
+        .select(
+            "property_id",
+            F.when(observed_for > max_days, max_days).otherwise(observed_for).alias("last_age"),
+            F.when(reversed_after < 1, 1).otherwise(reversed_after).alias("reversed_age"),
+        )
+        .groupBy("property_id", "last_age", "reversed_age")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    age = F.col("age_days")
+    seen = F.when(F.col("last_age") >= age, F.col("orders")).otherwise(0)
+    ages = counted.select("*", F.explode(F.sequence(F.lit(1), F.lit(max_days))).alias("age_days"))
+    return (
+        ages.groupBy("property_id", "age_days")
+        .agg(F.sum(seen).alias("observed"), F.sum(F.when(F.col("reversed_age") <= age, seen).otherwise(0)).alias("reversed"))
+        .select("*", percent("reversed", "observed").alias("reversed_pct"))
+    )

@@ -28,6 +28,12 @@ VERIFIED = "Verified Match"
 #: Order statuses that reverse a purchase.
 REVERSED_STATUSES = ("voided", "refunded", "cancelled")
 
+
+def is_reversed(status: str = "financial_status") -> Column:
+    """Whether an order status reverses a purchase; never NULL."""
+    return F.coalesce(F.col(status).isin(*REVERSED_STATUSES), F.lit(False))
+
+
 EVENT_SIDE = (
     ("transaction_id", "ga4_transaction_id"),
     ("event_timestamp_utc", "event_timestamp_utc"),

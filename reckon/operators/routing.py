@@ -27,7 +27,8 @@ ROUTED_COLUMNS = (
 GRANTED = "granted"
 
 
-def _fully_consented():
+def fully_consented():
+    """Whether a hit was sent with both consents granted; NULL when one is unknown."""
     return (F.col("ad_storage") == F.lit(GRANTED)) & (F.col("analytics_storage") == F.lit(GRANTED))
 
 
@@ -40,7 +41,7 @@ def route_by_consent(deliveries: DataFrame) -> DataFrame:
     """
     ad = F.coalesce(F.col("ad_storage") == F.lit(GRANTED), F.lit(False))
     destinations = F.when(ad, F.array(F.lit("analytics"), F.lit("advertising"))).otherwise(F.array(F.lit("analytics")))
-    full = F.coalesce(_fully_consented(), F.lit(False))
+    full = F.coalesce(fully_consented(), F.lit(False))
     return deliveries.select(
         F.explode(destinations).alias("destination"),
         "event_id",

@@ -71,4 +71,9 @@ BATCH_QUERIES = {
     "order_tracking_trace": q.order_tracking_trace,
     "conversion_adjustment_feed": q.conversion_adjustment_feed,
     "suppression_drift_monitor": q.suppression_drift_monitor,
+    "consent_enforced_events": q.consent_enforced_events,
+    "reversal_maturity_curve": q.reversal_maturity_curve,
+    "suppressed_order_attribution": q.suppressed_order_attribution,
+    "unidentified_purchase_matching": q.unidentified_purchase_matching,
+    "verified_revenue_attribution": q.verified_revenue_attribution,
 }

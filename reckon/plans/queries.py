@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon import schemas
-from reckon.operators import attribution, detect, faults, ledger as ledger_ops, reports, routing, staging, tracking
+from reckon.operators import attribution, consent, credit, detect, faults, ledger as ledger_ops, reports, routing, staging, tracking, untracked
 from reckon.operators.reconcile import classify_integrity, reconcile, reconcile_within
 from reckon.plans import jobs
 from reckon.session import PublishedTables, Workspace, checkpointed, use_utc
@@ -314,6 +314,37 @@ def stripped_channel_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return Workspace(spark, "stripped_channel_recovery").write(repaired, "repaired_purchases")
 
 
+def verified_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger revenue of verified orders by channel: first touch, last touch and equal shares.
+
+    Fails if the credited revenue of a currency differs from that of its orders.
+    """
+    use_utc(spark)
+    ws = Workspace(spark, "verified_revenue_attribution")
+    staged = _staged(spark, folder, keep=("user_pseudo_id", "event_timestamp"))
+    touches = ws.write(credit.channel_touches(_events(spark, folder)), "touches")
+    orders = ws.write(credit.with_touch_summary(credit.verified_orders(staged, _updated_orders(spark, folder)), touches), "orders")
+    credited = ws.write(credit.credit_channels(orders, touches), "credited")
+    wrong = credit.unbalanced_currencies(credited, orders).first()
+    if wrong is not None:
+        raise ValueError(f"credited revenue differs from the orders' revenue: {wrong}")
+    return credited
+
+
+def suppressed_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Untracked orders with the channel known from their proxy hit or landing page, written as a table."""
+    use_utc(spark)
+    deliveries = tables.read_table(spark, folder, "deliveries")
+    credited = untracked.credit_suppressed_orders(_staged(spark, folder), _orders(spark, folder), deliveries)
+    return PublishedTables(spark, "suppressed_order_attribution").write(credited, "credited_orders")
+
+
+def unidentified_purchase_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases without a known order id paired with the untracked order that alone fits store, time and amount."""
+    use_utc(spark)
+    return untracked.match_unidentified_purchases(_events(spark, folder), _staged(spark, folder), _orders(spark, folder))
+
+
 def revenue_mismatch_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Verified pairs whose tracked revenue differs from the order total."""
     use_utc(spark)
@@ -409,6 +440,12 @@ def ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return _updated_orders(spark, folder, as_of=F.to_timestamp(F.lit(LEDGER_AS_OF + "Z"), "yyyy-MM-dd HH:mm:ssX"))
 
 
+def reversal_maturity_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each store's orders that is reversed within 1 to 30 days."""
+    use_utc(spark)
+    return ledger_ops.reversal_maturity(_orders(spark, folder), tables.read_table(spark, folder, "order_updates"))
+
+
 # -- fault injection ------------------------------------------------------------------------
 
 def _seed_keyed(spark, folder):
@@ -490,6 +527,13 @@ def consent_routing_summary(spark: SparkSession, folder: str) -> DataFrame:
     return routing.consent_routing_summary(routing.route_by_consent(_deduped_deliveries(spark, folder)))
 
 
+def consent_enforced_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events without the user ids that lacked full consent, written as a table partitioned by date."""
+    use_utc(spark)
+    scrubbed = consent.enforce_consent(_events(spark, folder), tables.read_table(spark, folder, "deliveries"))
+    return PublishedTables(spark, "consent_enforced_events").write(scrubbed, "events", partition_by=("event_date",))
+
+
 def browser_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of purchases that reached the proxy only through the server copy."""
     use_utc(spark)

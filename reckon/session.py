@@ -108,14 +108,16 @@ class PublishedTables:
     def _folder(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/versions/{version}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by=()) -> DataFrame:
         """Publish ``df`` as the current version of table ``name`` and read that version back."""
         version = uuid.uuid4().hex
-        df.write.parquet(self._folder(name, version))
+        # Rows of one partition meet in few tasks, so that its folder gets few files.
+        placed = df.hint("rebalance", *partition_by) if partition_by else df
+        placed.write.partitionBy(*partition_by).parquet(self._folder(name, version))
         number = max((entry["number"] for entry in self._log(name)), default=0) + 1
         entry = self.spark.createDataFrame([(number, version)], self._ENTRY).coalesce(1)
         entry.write.json(f"{self.root}/{name}/log/{version}")
-        return self.spark.read.schema(df.schema).parquet(self._folder(name, version))
+        return self.spark.read.schema(df.schema).parquet(self._folder(name, version)).select(*df.columns)
 
     def read(self, name: str) -> DataFrame:
         """The current version of table ``name``."""
