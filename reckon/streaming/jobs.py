@@ -73,22 +73,26 @@ def purchase_stream(events: DataFrame, sink: str, checkpoint: str, **trigger) ->
 COPY_SPREAD = "7 days"
 
 
+WRITTEN_IDS = "event_id string, received_at timestamp, day date, batch_id long"
+
+
+def _written_ids(batch: DataFrame, batch_id: int, ids_path: str, spread: str) -> DataFrame:
+    """Ids of earlier batches that hits of this batch may repeat; only the days within ``spread`` of it are opened."""
+    written = batch.sparkSession.read.schema(WRITTEN_IDS).parquet(ids_path).where(F.col("batch_id") < F.lit(batch_id))
+    received = F.col("received_at")
+    arrived = batch.agg(F.min(received).alias("first"), F.max(received).alias("last"), F.count_if(received.isNull()).alias("unknown")).first()
+    if arrived["unknown"] or arrived["first"] is None:
+        return written
+    reach = F.expr(f"INTERVAL {spread}")
+    first, last = F.lit(arrived["first"]) - reach, F.lit(arrived["last"]) + reach
+    days = F.col("day").between(epoch_day(first), epoch_day(last)) & received.between(first, last)
+    return written.where(days | F.col("day").isNull())
+
+
 def _unseen(batch: DataFrame, batch_id: int, ids_path: str, spread: str) -> DataFrame:
     """The first copy of every id in the batch that no earlier batch has written; NULL ids all pass."""
-    written = (
-        batch.sparkSession.read.schema("event_id string, received_at timestamp, batch_id long")
-        .parquet(ids_path)
-        .where(F.col("batch_id") < F.lit(batch_id))
-    )
     first = dedupe_deliveries(batch)
-    arrived = batch.agg(
-        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count_if(F.col("received_at").isNull()).alias("unknown")
-    ).first()
-    if arrived["unknown"] == 0 and arrived["first"] is not None:
-        reach = F.expr(f"INTERVAL {spread}")
-        near = (F.col("received_at") >= F.lit(arrived["first"]) - reach) & (F.col("received_at") <= F.lit(arrived["last"]) + reach)
-        written = written.where(near | F.col("received_at").isNull())
-    seen = written.select(F.col("event_id").alias("_seen"))
+    seen = _written_ids(batch, batch_id, ids_path, spread).select(F.col("event_id").alias("_seen"))
     return first.join(seen, first["event_id"] == seen["_seen"], "left_anti")
 
 
@@ -98,12 +102,12 @@ def _first_copies_sink(deliveries: DataFrame, shape, folders: tuple[str, ...], s
 
     Rows and ids lie in folders of their batch, which a replayed batch
     replaces.  A batch reads only ids of earlier batches, so a replay decides
-    as the first attempt did.
+    as the first attempt did.  Ids lie by day of arrival, so that a batch does
+    not open the whole history.
     """
     ids_path = f"{checkpoint.rstrip('/')}-ids"
     spark = deliveries.sparkSession
-    empty = spark.createDataFrame([], "event_id string, received_at timestamp")
-    empty.write.mode("ignore").parquet(f"{ids_path}/batch_id=-1")
+    spark.createDataFrame([], WRITTEN_IDS).write.mode("ignore").partitionBy("day", "batch_id").parquet(ids_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -113,8 +117,13 @@ def _first_copies_sink(deliveries: DataFrame, shape, folders: tuple[str, ...], s
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*folders, "batch_id").parquet(sink)
         )
-        ids = new.where(F.col("event_id").isNotNull()).select("event_id", "received_at")
-        ids.write.mode("overwrite").parquet(f"{ids_path}/batch_id={batch_id}")
+        ids = new.where(F.col("event_id").isNotNull()).select(
+            "event_id", "received_at", epoch_day("received_at").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")
+        )
+        (
+            ids.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id").parquet(ids_path)
+        )
         batch.unpersist()
 
     writer = deliveries.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

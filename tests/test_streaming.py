@@ -71,6 +71,26 @@ def test_delivery_dedupe_resumes(spark, odd_dir, tmp_path):
     assert _bag(got) == _bag(expected)
 
 
+def test_delivery_dedupe_opens_only_the_days_it_can_reach(spark, tmp_path):
+    landing, sink, ckpt = tmp_path / "landing", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    hits = spark.createDataFrame(
+        [("old", "2021-01-05 10:00:00"), ("new", "2021-03-05 23:00:00"), ("new", "2021-03-06 01:00:00"), ("undated", None)],
+        "event_id string, at string",
+    )
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DELIVERIES.fields if f.name not in ("event_id", "received_at")]
+    hits = hits.select("event_id", F.to_timestamp("at").alias("received_at"), *missing).select(*schemas.DELIVERIES.fieldNames())
+    for condition in ("at_day = 5 or received_at is null", "received_at > '2021-03-06'"):
+        hits.withColumn("at_day", F.dayofmonth("received_at")).where(condition).drop("at_day").write.mode("append").parquet(str(landing))
+        run_to_completion(dedupe_sink(read_stream(spark, str(landing), schemas.DELIVERIES), sink, ckpt))
+        # Made up for the test: files of a day far away that no batch could read.
+        far = list((tmp_path / "ckpt-ids" / "day=2021-01-05").rglob("*.parquet"))
+        assert far
+        for part in far:
+            part.write_bytes(b"not a table")
+            part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+    assert sorted(r.event_id for r in read_deduped(spark, sink).collect()) == ["new", "old", "undated"]
+
+
 def test_hits_landing_out_of_order_are_never_lost(spark, odd_dir, tmp_path):
     src = os.path.join(odd_dir, "deliveries.parquet")
     staging, landing = tmp_path / "staging", tmp_path / "landing"
