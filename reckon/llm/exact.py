@@ -2,7 +2,8 @@
 
 Every distinct text has one entry in the index, addressed by a 64-bit hash.
 The index starts as one bucket; while a bucket holds more entries than it may,
-the directory doubles and the bucket splits on the next bit of the hash.  The
+the directory doubles and the bucket splits on the next bit of the hash.  Texts
+are settled in their buckets, and documents look themselves up there.  The
 directory has at most ``2 ** MAX_DEPTH`` slots at any input size, so it can be
 broadcast.  Tasks own ranges of buckets and write them in order.
 
@@ -51,29 +52,37 @@ def split_directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
     )
 
 
+def _addressed(docs: DataFrame, key_bits: int = 64) -> DataFrame:
+    """``docs`` with ``same_text``, the text that copies share, and ``key``, its address in the index."""
+    return docs.withColumn("same_text", one_spaced(whole_text())).withColumn(
+        "key", F.shiftleft(F.xxhash64("same_text"), 64 - key_bits)
+    )
+
+
+def _in_buckets(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with the bucket that the directory gives for their ``key``."""
+    slots = directory.select(F.col("slot").alias("_slot"), "bucket")
+    return rows.join(F.broadcast(slots), _slot(F.col("key")) == F.col("_slot")).drop("_slot")
+
+
 def build_index(docs: DataFrame, work: Workspace, bucket_entries: int = 100_000, key_bits: int = 64) -> DataFrame:
     """Write the index of the distinct texts of ``docs`` (doc_id, text) and return it.
 
-    Columns: bucket, key, text_sha256, keep_id (the smallest doc_id with the
-    text), group_size.  ``key_bits`` below 64 weakens the hash, so that tests
-    can see chains.
+    The directory, table ``directory`` of ``work``, is split by the addresses
+    in use; then texts are settled in the buckets it assigns.  Columns of the index: bucket, key, text_sha256,
+    keep_id (the smallest doc_id with the text), group_size.  ``key_bits``
+    below 64 weakens the hash, so that tests can see chains.
     """
-    text = one_spaced(whole_text())
-    links = (
-        docs.select("doc_id", text.alias("same_text"))
-        .withColumn("key", F.shiftleft(F.xxhash64("same_text"), 64 - key_bits))
-        .groupBy("key", "same_text")
+    texts = _addressed(docs.select("doc_id", "text"), key_bits).drop("text")
+    directory = work.write(split_directory(texts.select("key").distinct(), bucket_entries), "directory")
+    chains = (
+        _in_buckets(texts, directory)
+        .groupBy("bucket", "key", "same_text")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("same_text", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    links = work.write(links, "chains")
-    directory = work.write(split_directory(links, bucket_entries), "directory")
-    placed = (
-        links.withColumn("slot", _slot(F.col("key")))
-        .join(F.broadcast(directory), "slot")
-        .select("bucket", "key", "text_sha256", "keep_id", "group_size")
+        .select("bucket", "key", F.sha2("same_text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    return work.write(placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
+    settled = work.write(chains, "chains")
+    return work.write(settled.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
 
 
 def mark_copies(docs: DataFrame, work: Workspace, bucket_entries: int = 100_000) -> DataFrame:
@@ -87,14 +96,14 @@ def mark_copies(docs: DataFrame, work: Workspace, bucket_entries: int = 100_000)
     id and text are the same document and share its verdict.  Columns of
     ``docs`` named like a result column are replaced by it.
     """
-    index = build_index(docs, work, bucket_entries).drop("bucket")
-    same_text = one_spaced(whole_text())
-    rows = (
-        docs.drop("key", *index.columns, "kept")
-        .withColumn("key", F.xxhash64(same_text))
-        .withColumn("text_sha256", F.sha2(same_text, 256))
-    )
-    found = rows.join(index, ["key", "text_sha256"], "left").drop("key")
+    index = build_index(docs, work, bucket_entries)
+    directory = work.spark.read.parquet(work.path("directory"))
+    place = F.struct("bucket", "key", "text_sha256")
+    entries = index.select(place.alias("_place"), "text_sha256", "keep_id", "group_size")
+    named = docs.drop(*entries.columns, "kept")
+    rows = _in_buckets(_addressed(named.select(F.struct("*").alias("row"), "text")), directory)
+    placed = rows.withColumn("text_sha256", F.sha2("same_text", 256)).select("row", place.alias("_place"))
+    found = placed.join(entries, "_place", "left").select("row.*", "text_sha256", "keep_id", "group_size")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
